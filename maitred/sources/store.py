@@ -22,6 +22,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("label", T.StringType(), True),
+    T.StructField("mode", T.StringType(), False),
 ])
 
 
@@ -65,32 +66,38 @@ class TableStore:
 
     # -- reads and writes -----------------------------------------------
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        """Read the newest committed version of ``name`` (or a given one)."""
+        """Read the newest committed state of ``name`` (or as of a version).
+
+        The state is the last full version of the table plus every part
+        appended after it."""
         log = self._log()
         if log is None:
             raise KeyError(f"no table {name!r} in {self.root}")
         rows = log.where(F.col("table_name") == name)
         if version is not None:
             rows = rows.where(F.col("version") <= version)
-        row = rows.orderBy(F.desc("version")).select("path").first()
-        if row is None:
+        entries = rows.select("version", "path", "mode").orderBy("version").collect()
+        if not entries:
             raise KeyError(f"no table {name!r} in {self.root}")
-        return self.spark.read.parquet(row.path)
+        last_full = max((i for i, e in enumerate(entries) if e.mode == "replace"), default=0)
+        paths = [e.path for e in entries[last_full:]]
+        return self.spark.read.parquet(*paths)
 
     def commit(self, tables: dict[str, DataFrame], label: str | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write ``tables`` as one new version and make them visible together."""
+               append: tuple[str, ...] = ()) -> int:
+        """Write ``tables`` as one new version and make them visible together.
+
+        Tables named in ``append`` are added as a new part of the table;
+        the others replace it."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
         token = uuid.uuid4().hex[:8]
         records = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/v{version:08d}-{token}"
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
-            records.append((version, name, path, label))
+            df.write.mode("errorifexists").parquet(path)
+            records.append((version, name, path, label,
+                            "append" if name in append else "replace"))
         (self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
         return version
