@@ -1,0 +1,44 @@
+"""Registration and identity jobs over people."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from maitred.operators import identity, people
+from maitred.plans.common import open_db
+from maitred.session import run_folder
+from maitred.sources import TableStore
+
+
+def register_people(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Register staff and guests from the sign-up requests.
+
+    Writes person, staff and guest with the inserted rows added (stored rows
+    are never changed) and the outcome log; returns one row per message and
+    step: seq, step, person_id, status."""
+    db = open_db(spark, root)
+    store = TableStore(spark, store_root or run_folder(spark, "register_people"))
+    if store.has("person"):
+        person, staff, guest = store.read("person"), store.read("staff"), store.read("guest")
+    else:
+        person, staff, guest = db.person, db.staff, db.guest
+    done = people.register(db.signup, person, staff, guest)
+    outcomes = done["outcomes"].checkpoint()
+    store.commit({"person": done["new_person"], "staff": done["new_staff"],
+                  "guest": done["new_guest"], "registration_log": outcomes}
+                 if store.has("person") else
+                 {"person": person.unionByName(done["new_person"]),
+                  "staff": staff.unionByName(done["new_staff"]),
+                  "guest": guest.unionByName(done["new_guest"]),
+                  "registration_log": outcomes},
+                 label="register_people",
+                 append=("person", "staff", "guest", "registration_log")
+                 if store.has("person") else ("registration_log",))
+    return outcomes
+
+
+def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Person records linked through shared e-mail or phone, transitively."""
+    db = open_db(spark, root)
+    return identity.identity_clusters(db.person)
