@@ -164,12 +164,14 @@ def conflict_code(kind: Column) -> Column:
 
 
 def validate_requests(requests: DataFrame, guest: DataFrame, dining_table: DataFrame,
-                      lounge: DataFrame) -> DataFrame:
+                      lounge: DataFrame, prior_ids: DataFrame | None = None) -> DataFrame:
     """Booking request messages with the first broken rule (or NULL).
 
     Rules, first wins: venue (not exactly one of table_id, lounge_id), fk
     (unknown guest or venue), pk (an earlier request that passed venue and fk
-    has the same reservation_id).  Adds venue_kind, venue_id and rule.
+    has the same reservation_id).  ``prior_ids`` holds the reservation_id of
+    earlier requests (of earlier batches) that passed venue and fk.  Adds
+    venue_kind, venue_id and rule.
     """
     r = with_venue(requests)
     guests = guest.select(F.col("person_id").alias("customer_id"),
@@ -189,19 +191,26 @@ def validate_requests(requests: DataFrame, guest: DataFrame, dining_table: DataF
              .agg(F.min("seq").alias("_first_seq")))
     r = r.join(first, "reservation_id", "left")
     pk_bad = F.col("rule").isNull() & (F.col("seq") > F.col("_first_seq"))
+    if prior_ids is not None:
+        known = (prior_ids.select("reservation_id").dropDuplicates(["reservation_id"])
+                 .withColumn("_prior", F.lit(True)))
+        r = r.join(known, "reservation_id", "left")
+        pk_bad = F.col("rule").isNull() & ((F.col("seq") > F.col("_first_seq"))
+                                           | F.col("_prior").isNotNull())
     return (r.withColumn("rule", F.when(pk_bad, F.lit("pk")).otherwise(F.col("rule")))
-            .drop("_guest_ok", "_table_ok", "_lounge_ok", "_first_seq"))
+            .drop("_guest_ok", "_table_ok", "_lounge_ok", "_first_seq", "_prior"))
 
 
 def admit_requests(requests: DataFrame, guest: DataFrame, dining_table: DataFrame,
-                   lounge: DataFrame, fixed: DataFrame | None = None) -> DataFrame:
+                   lounge: DataFrame, fixed: DataFrame | None = None,
+                   prior_ids: DataFrame | None = None) -> DataFrame:
     """Decide booking request messages: validation, then the conflict rule.
 
     Returns every message with venue_kind, venue_id, status ('accepted' or
     'rejected'), rule (NULL, 'venue', 'fk', 'pk' or 'conflict') and error_code
     (-20020 / -20021 for conflicts at a table / lounge, else NULL).
     """
-    checked = validate_requests(requests, guest, dining_table, lounge)
+    checked = validate_requests(requests, guest, dining_table, lounge, prior_ids)
     valid = checked.where(F.col("rule").isNull())
     verdict = decide(valid.select("seq", "venue_kind", "venue_id", "date_time", "duration"),
                      fixed)

@@ -139,3 +139,31 @@ def accrue(tab: DataFrame, deltas: DataFrame) -> DataFrame:
 def overflowing_tabs(tabs: DataFrame) -> DataFrame:
     """Tabs whose total no longer fits the stored decimal(10,2)."""
     return tabs.where(F.abs(F.col("total_sum")) >= F.lit(10 ** 8))
+
+
+def apply_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab: DataFrame,
+                stored_lines: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Validate a batch of lines against what is stored and accrue the totals.
+
+    Returns ``checked`` (every message with status and rule), ``accepted``
+    and ``rejected`` lines, the updated ``tab`` table and the tabs whose total
+    outgrew decimal(10,2) (``overflow``).  ``checked`` is checkpointed, so the
+    written tables all come from one evaluation of the rules."""
+    checked = check_lines(batch, tab_order, product, stored_lines).checkpoint()
+    accepted = checked.where(F.col("status") == "accepted")
+    new_tab = accrue(tab, tab_deltas(accepted)).select("tab_id", "table_id", "lounge_id",
+                                                       "total_sum")
+    return {
+        "checked": checked,
+        "accepted": accepted.select("order_id", "product_id", "quantity", "seq"),
+        "rejected": checked.where(F.col("status") == "rejected")
+        .select("order_id", "product_id", "quantity", "seq", "rule"),
+        "tab": new_tab,
+        "overflow": overflowing_tabs(new_tab),
+    }
+
+
+def starting_tabs(tab: DataFrame) -> DataFrame:
+    """The stored tab table with totals widened to decimal(18,2)."""
+    return tab.select("tab_id", "table_id", "lounge_id",
+                      F.col("total_sum").cast(WIDE_MONEY).alias("total_sum"))

@@ -52,34 +52,20 @@ def ingest_orders(spark: SparkSession, root: str, next_value: int = 1,
                           F.lit(after).cast("bigint").alias("next_value_after"))
 
 
-def _line_state(db, store: TableStore):
-    """The stored lines and tab totals of a store, or the raw starting state."""
-    if store.has("tab"):
-        return store.read("order_item"), store.read("tab")
-    tab = db.tab.select("tab_id", "table_id", "lounge_id",
-                        F.col("total_sum").cast("decimal(18,2)").alias("total_sum"))
-    return None, tab
-
-
 def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> None:
     """Validate one batch of lines against a store and commit the outcome."""
-    stored_lines, tab = _line_state(db, store)
-    if stored_lines is not None:
+    if store.has("tab"):
+        stored_lines, tab = store.read("order_item"), store.read("tab")
         # Messages already applied (accepted or rejected) are not applied again.
         seen = stored_lines.select("seq").unionByName(
             store.read("order_item_quarantine").select("seq"))
         batch = batch.join(seen, "seq", "left_anti")
-    checked = ingest.check_lines(batch, db.tab_order, db.product, stored_lines).checkpoint()
-    accepted = checked.where(F.col("status") == "accepted")
-    new_tab = ingest.accrue(tab, ingest.tab_deltas(accepted)).select(
-        "tab_id", "table_id", "lounge_id", "total_sum")
-    store.commit({
-        "order_item": accepted.select("order_id", "product_id", "quantity", "seq"),
-        "order_item_quarantine": checked.where(F.col("status") == "rejected")
-        .select("order_id", "product_id", "quantity", "seq", "rule"),
-        "tab": new_tab,
-        "tab_overflow": ingest.overflowing_tabs(new_tab),
-    }, label=label, append=("order_item", "order_item_quarantine"))
+    else:
+        stored_lines, tab = None, ingest.starting_tabs(db.tab)
+    out = ingest.apply_lines(batch, db.tab_order, db.product, tab, stored_lines)
+    store.commit({"order_item": out["accepted"], "order_item_quarantine": out["rejected"],
+                  "tab": out["tab"], "tab_overflow": out["overflow"]},
+                 label=label, append=("order_item", "order_item_quarantine"))
 
 
 def _result(db, store: TableStore, baseline_lines: DataFrame | None) -> DataFrame:
