@@ -1,0 +1,36 @@
+"""Each job against the DuckDB statement that states what it returns (sf0.01)."""
+
+import pytest
+
+from frames import diff, duck_connect, duck_rows, normalized, spark_rows
+from maitred.plans import (admission, billing, bookings, checks, ingest, people, people_jobs,
+                           products, reference_sql, reference_sql_names)
+
+JOBS = {}
+for module in (admission, billing, bookings, checks, ingest, people, people_jobs, products):
+    for name in reference_sql_names():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
+
+
+def test_every_statement_has_a_job():
+    assert sorted(JOBS) == reference_sql_names()
+
+
+@pytest.fixture(scope="module")
+def sf001(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duck_connect(sf001)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_statement(spark, sf001, duck, name):
+    df = JOBS[name](spark, sf001)
+    cols, rows = duck_rows(duck, reference_sql(name))
+    assert df.columns == cols
+    got, want = normalized(spark_rows(df)), normalized(rows)
+    assert got == want, diff(got, want)
