@@ -47,6 +47,8 @@ _log = logging.getLogger(__name__)
 
 MICROS_PER_MINUTE = 60_000_000
 DAY_MICROS = 86_400 * 1_000_000
+# Chunks of a venue's time line start at 06:00, when venues are closed.
+CHUNK_OFFSET_MICROS = 6 * 3_600 * 1_000_000
 
 _SWEEP_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
@@ -59,12 +61,21 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
 
-def _chunk(micros: Column, chunk_micros: int) -> Column:
-    return F.floor(micros / F.lit(chunk_micros)).cast("long")
+def _chunk(micros: Column, chunk_micros: int, offset_micros: int) -> Column:
+    return F.floor((micros - F.lit(offset_micros)) / F.lit(chunk_micros)).cast("long")
+
+
+def _sweep(rows: DataFrame) -> DataFrame:
+    """Sweep venue chunks, each in one task, streamed in (start, seq) order."""
+    venue_chunk = ["venue_kind", "venue_id", "chunk"]
+    return (rows.repartition(*venue_chunk)
+            .sortWithinPartitions(*venue_chunk, "s", "seq")
+            .mapInPandas(sweep_sorted, _SWEEP_SCHEMA))
 
 
 def decide(candidates: DataFrame, fixed: DataFrame | None = None,
-           chunk_micros: int = DAY_MICROS, max_rounds: int = 10_000) -> DataFrame:
+           chunk_micros: int = DAY_MICROS, offset_micros: int = CHUNK_OFFSET_MICROS,
+           max_rounds: int = 10_000) -> DataFrame:
     """Apply the admission rule to valid requests.
 
     ``candidates``: seq, venue_kind, venue_id, date_time, duration; one row
@@ -72,6 +83,12 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     that precede all candidates (venue_kind, venue_id, date_time, duration),
     for example those admitted by earlier batches.  Returns seq and accepted
     for every candidate.
+
+    Chunks are ``chunk_micros`` long and start ``offset_micros`` after
+    midnight (06:00 by default, when venues are closed, so few bookings run
+    from one chunk into the next).  The first round sweeps every chunk without
+    halo rows; chunks that no booking runs into are then final.  Later rounds
+    re-sweep only the chunks that bookings from earlier chunks run into.
     """
     spark = candidates.sparkSession
     work_root(spark)  # make sure a checkpoint folder is set
@@ -80,65 +97,72 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     end = F.when((F.col("duration") >= 0) & F.col("date_time").isNotNull(),
                  start + F.col("duration") * F.lit(MICROS_PER_MINUTE))
 
+    def chunk_of(c: Column) -> Column:
+        return _chunk(c, chunk_micros, offset_micros)
+
     timed = candidates.where(F.col("date_time").isNotNull())
     untimed = (candidates.where(F.col("date_time").isNull())
                .select("seq", F.lit(True).alias("accepted")))
 
-    own = timed.select(*venue, "seq", start.alias("s"), end.alias("e"))
-    own = own.withColumn("chunk", _chunk(F.col("s"), chunk_micros))
+    own = timed.select(*venue, "seq", start.alias("s"), end.alias("e")) \
+        .withColumn("chunk", chunk_of(F.col("s")))
+    own_rows = own.select(*venue, "chunk", "seq", "s", "e", F.lit(False).alias("fixed"))
 
-    # Bookings of one chunk that run into later chunks of the same venue.
-    crossers = (own.where(F.col("e").isNotNull()
-                          & (_chunk(F.col("e"), chunk_micros) > F.col("chunk")))
-                .select(*venue, "seq", "s", "e", "chunk"))
-    crosser_halo = crossers.select(
-        *venue, "seq", "s", "e",
-        F.explode(F.sequence(F.col("chunk") + 1, _chunk(F.col("e"), chunk_micros)))
-        .alias("chunk"))
+    def as_halo(df: DataFrame) -> DataFrame:
+        return df.select(*venue, "chunk", "seq", "s", "e", F.lit(True).alias("fixed"))
 
     fixed_halo = None
     if fixed is not None:
         f = (fixed.where(F.col("date_time").isNotNull() & (F.col("duration") >= 0))
              .select(*venue, F.lit(-1).cast("long").alias("seq"), start.alias("s"),
                      end.alias("e")))
-        fixed_halo = (f.select(*venue, "seq", "s", "e",
-                               F.explode(F.sequence(_chunk(F.col("s"), chunk_micros),
-                                                    _chunk(F.col("e"), chunk_micros)))
-                               .alias("chunk"))
-                      .join(own.select(*venue, "chunk").distinct(), [*venue, "chunk"],
-                            "left_semi"))
-
-    own_rows = own.select(*venue, "chunk", "seq", "s", "e", F.lit(False).alias("fixed"))
-    accepted_crossers = None
-    decisions = None
-    rounds = 0
-    for _ in range(max_rounds):
-        halo_parts = []
+        fixed_halo = as_halo(
+            f.select(*venue, "seq", "s", "e",
+                     F.explode(F.sequence(chunk_of(F.col("s")), chunk_of(F.col("e"))))
+                     .alias("chunk"))
+            .join(own.select(*venue, "chunk").distinct(), [*venue, "chunk"], "left_semi"))
+
+    # Bookings that run from their chunk into later chunks of the same venue,
+    # listed under every later chunk they reach.
+    crossing = own.where(F.col("e").isNotNull() & (chunk_of(F.col("e")) > F.col("chunk")))
+    crossers = crossing.select("seq")
+    crosser_halo = as_halo(
+        crossing.select(*venue, "seq", "s", "e",
+                        F.explode(F.sequence(F.col("chunk") + 1, chunk_of(F.col("e"))))
+                        .alias("chunk"))).checkpoint()
+    targets = crosser_halo.select(*venue, "chunk").distinct()
+    # Only crossers that lie in a target chunk can change after the first round.
+    movable = crossing.join(targets, [*venue, "chunk"], "left_semi").select("seq")
+
+    first_rows = own_rows if fixed_halo is None else own_rows.unionByName(fixed_halo)
+    decisions = _sweep(first_rows).checkpoint()
+    accepted = (crossers.join(decisions.where("accepted"), "seq", "left_semi")
+                .checkpoint())
+    rounds = 1
+    if accepted.limit(1).count() > 0:
+        target_rows = own_rows.join(targets, [*venue, "chunk"], "left_semi")
+        final = decisions.join(target_rows.select("seq"), "seq", "left_anti")
         if fixed_halo is not None:
-            halo_parts.append(fixed_halo)
-        if accepted_crossers is not None:
-            halo_parts.append(crosser_halo.join(accepted_crossers, "seq", "left_semi"))
-        rows = own_rows
-        for h in halo_parts:
-            rows = rows.unionByName(h.select(*venue, "chunk", "seq", "s", "e",
-                                             F.lit(True).alias("fixed")))
-        decisions = (rows.repartition(*venue, "chunk")
-                     .sortWithinPartitions(*venue, "chunk", "s", "seq")
-                     .mapInPandas(sweep_sorted, _SWEEP_SCHEMA)
-                     .checkpoint())
-        rounds += 1
-        now_accepted = (crossers.select("seq")
-                        .join(decisions.where("accepted").select("seq"), "seq", "left_semi")
-                        .checkpoint())
-        if accepted_crossers is None:
-            changed = now_accepted.limit(1).count() > 0
+            target_rows = target_rows.unionByName(
+                fixed_halo.join(targets, [*venue, "chunk"], "left_semi"))
+        target_rows = target_rows.checkpoint()
+        settled_early = movable.limit(1).count() == 0
+        for _ in range(max_rounds):
+            rows = target_rows.unionByName(crosser_halo.join(accepted, "seq", "left_semi"))
+            redone = _sweep(rows).checkpoint()
+            rounds += 1
+            if settled_early:
+                decisions = final.unionByName(redone)
+                break
+            now = (crossers.join(final.unionByName(redone).where("accepted"), "seq",
+                                 "left_semi").checkpoint())
+            changed = _sym_diff_any(now, accepted)
+            accepted = now
+            if not changed:
+                decisions = final.unionByName(redone)
+                break
         else:
-            changed = _sym_diff_any(now_accepted, accepted_crossers)
-        accepted_crossers = now_accepted
-        if not changed:
-            break
-    else:
-        raise RuntimeError("booking admission did not settle")
+            raise RuntimeError("booking admission did not settle")
     _log.info("booking admission settled after %d rounds", rounds)
     return decisions.unionByName(untimed)
 

@@ -19,7 +19,7 @@ from maitred.sources import messages
 def priced_lines(order_item: DataFrame, product: DataFrame) -> DataFrame:
     """Order-line messages whose product_id matches a product exactly, with the
     current price and the line value (NULL when quantity or price is NULL)."""
-    lines = messages(order_item).select("seq", "order_id", "product_id", "quantity")
+    lines = messages(order_item, "order_id", "product_id", "quantity")
     menu = product.select("product_id", F.col("name").alias("product_name"), "price")
     return (lines.join(menu, "product_id")
             .withColumn("value", line_value(F.col("quantity"), F.col("price"))))
@@ -35,9 +35,9 @@ def order_values(order_item: DataFrame, product: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("value").alias("value")))
 
 
-def order_messages(tab_order: DataFrame) -> DataFrame:
-    """Order messages that carry an order id."""
-    return messages(tab_order).where(F.col("order_id").isNotNull())
+def order_messages(tab_order: DataFrame, *columns: str) -> DataFrame:
+    """Order messages that carry an order id (with the given columns)."""
+    return messages(tab_order, *columns).where(F.col("order_id").isNotNull())
 
 
 def valued_orders(tab_order: DataFrame, order_item: DataFrame,

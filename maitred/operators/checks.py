@@ -93,7 +93,7 @@ def check_single_venue(tab: DataFrame, reservation: DataFrame) -> DataFrame:
                        venue_problem().alias("problem"))
             .where(F.col("problem").isNotNull()))
     requests = (reservation.select("seq", "table_id", "lounge_id")
-                .where(venue_problem().isNotNull()).dropDuplicates(["seq"])
+                .where(venue_problem().isNotNull()).distinct()
                 .select(F.lit("reservation").alias("table_name"), F.col("seq").alias("row_id"),
                         venue_problem().alias("problem")))
     return tabs.unionByName(requests)
@@ -111,7 +111,7 @@ def check_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
         for column, bound in bounds.items():
             over = df.where(char_len(F.col(column)) > F.lit(bound))
             if name == "order_item":
-                over = over.dropDuplicates(["seq"])
+                over = over.select("seq", column).distinct()
             frames.append(over.select(
                 F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
                 F.col(_ROW_KEYS[name]).cast("string").alias("row_key"),

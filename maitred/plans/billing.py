@@ -15,7 +15,8 @@ def orders_for_table(spark: SparkSession, root: str, table_id: int = 1) -> DataF
     db = open_db(spark, root)
     tabs = db.tab.where(F.col("table_id") == F.lit(table_id)).select("tab_id", "table_id")
     # Filter first, then drop message copies: only the matching orders shuffle.
-    orders = db.tab_order.join(tabs, "tab_id").dropDuplicates(["seq"])
+    orders = (db.tab_order.select("seq", "tab_id", "date_time", "order_id", "employee_id")
+              .join(tabs, "tab_id").distinct())
     return orders.select(format_seconds(F.col("date_time")).alias("time_ordered"),
                          "table_id", "order_id", "employee_id")
 
@@ -24,7 +25,8 @@ def orders_for_lounge(spark: SparkSession, root: str, lounge_id: int = 1) -> Dat
     """Orders on any tab of one lounge, with time and employee."""
     db = open_db(spark, root)
     tabs = db.tab.where(F.col("lounge_id") == F.lit(lounge_id)).select("tab_id", "lounge_id")
-    orders = db.tab_order.join(tabs, "tab_id").dropDuplicates(["seq"])
+    orders = (db.tab_order.select("seq", "tab_id", "date_time", "order_id", "employee_id")
+              .join(tabs, "tab_id").distinct())
     return orders.select(format_seconds(F.col("date_time")).alias("time_ordered"),
                          "order_id", "lounge_id", "employee_id")
 
@@ -32,10 +34,9 @@ def orders_for_lounge(spark: SparkSession, root: str, lounge_id: int = 1) -> Dat
 def _tab_lines(db, tab_id: int) -> DataFrame:
     orders = (db.tab_order
               .where((F.col("tab_id") == F.lit(tab_id)) & F.col("order_id").isNotNull())
-              .dropDuplicates(["seq"])
-              .select("order_id", "date_time"))
+              .select("seq", "order_id", "date_time").distinct())
     items = (db.order_item.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-             .dropDuplicates(["seq"]))
+             .distinct())
     menu = db.product.select("product_id", F.col("name").alias("product_name"), "price")
     return items.join(orders, "order_id").join(menu, "product_id")
 
@@ -72,7 +73,7 @@ def tab_balance(spark: SparkSession, root: str, tab_id: int = 1) -> DataFrame:
 def tab_overview(spark: SparkSession, root: str) -> DataFrame:
     """Every tab with its stored total, venue and number of orders, by tab id."""
     db = open_db(spark, root)
-    counts = (bills.order_messages(db.tab_order)
+    counts = (bills.order_messages(db.tab_order, "order_id", "tab_id")
               .groupBy("tab_id").agg(F.count(F.lit(1)).alias("order_amount")))
     return (db.tab.join(counts, "tab_id", "left")
             .select("tab_id", "total_sum", "table_id", "lounge_id",

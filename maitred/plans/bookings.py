@@ -17,7 +17,7 @@ def reservation_schedule(spark: SparkSession, root: str) -> DataFrame:
                                                "person_id")
     requests = db.reservation.where(F.col("customer_id").isNotNull())
     named = (requests.join(guests.withColumnRenamed("person_id", "customer_id"), "customer_id")
-             .dropDuplicates(["seq"]))
+             .distinct())
     return (named.orderBy(F.col("date_time").asc_nulls_last())
             .select("reservation_id", format_minutes(F.col("date_time")).alias("reserved_for"),
                     "number_of_persons", "duration", F.col("name").alias("customer_name"),
@@ -27,7 +27,7 @@ def reservation_schedule(spark: SparkSession, root: str) -> DataFrame:
 def reservations_per_venue(spark: SparkSession, root: str) -> DataFrame:
     """Booking requests per (table_id, lounge_id) pair; NULL is a value."""
     db = open_db(spark, root)
-    return (messages(db.reservation).groupBy("table_id", "lounge_id")
+    return (messages(db.reservation, "table_id", "lounge_id").groupBy("table_id", "lounge_id")
             .agg(F.count(F.lit(1)).alias("number_of_reservations")))
 
 

@@ -33,7 +33,7 @@ def forecast_daily_covers(spark: SparkSession, root: str, horizon_days: int = 14
                           venue_kind(F.col("table_id"), F.col("lounge_id")).alias("venue_kind"),
                           venue_id(F.col("table_id"), F.col("lounge_id")).alias("venue_id"))
             .where(F.col("venue_kind").isNotNull()))
-    orders = (messages(db.tab_order).where(F.col("date_time").isNotNull())
+    orders = (messages(db.tab_order, "date_time", "tab_id").where(F.col("date_time").isNotNull())
               .join(tabs, "tab_id")
               .groupBy("venue_kind", "venue_id", F.to_date("date_time").alias("day"))
               .agg(F.count(F.lit(1)).alias("orders")))

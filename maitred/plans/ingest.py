@@ -23,7 +23,7 @@ from maitred.sources import TableStore, messages
 def assign_keys(spark: SparkSession, root: str, next_value: int = 1) -> DataFrame:
     """Consecutive booking numbers in arrival order, from ``next_value``."""
     db = open_db(spark, root)
-    msgs = messages(db.reservation).select("seq")
+    msgs = messages(db.reservation, "seq")
     return number_in_order(msgs, "seq", next_value, "booking_no").select("seq", "booking_no")
 
 
@@ -196,8 +196,7 @@ def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
     started from the maximum of all ranges before it (a running maximum over
     one row per range), so no task sees the whole table."""
     db = open_db(spark, root)
-    msgs = messages(db.tab_order).where(F.col("date_time").isNotNull()) \
-        .select("seq", "order_id", "date_time")
+    msgs = messages(db.tab_order, "order_id", "date_time").where(F.col("date_time").isNotNull())
     stats = msgs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                      F.count(F.lit(1)).alias("n")).first()
     if stats.n == 0:

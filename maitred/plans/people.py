@@ -45,7 +45,8 @@ def order_log(spark: SparkSession, root: str) -> DataFrame:
     """Orders with time and the name of the employee who took them, newest first."""
     db = open_db(spark, root)
     orders = db.tab_order.where(F.col("employee_id").isNotNull())
-    named = orders.join(_staff_names(db), "employee_id").dropDuplicates(["seq"])
+    orders = orders.select("seq", "employee_id", "date_time", "order_id")
+    named = orders.join(_staff_names(db), "employee_id").distinct()
     return (named.orderBy(F.col("date_time").desc_nulls_first())
             .select(format_seconds(F.col("date_time")).alias("time_ordered"), "name",
                     "order_id"))
@@ -62,5 +63,6 @@ def staff_orders_on_day(spark: SparkSession, root: str,
     lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
     hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     orders = db.tab_order.where((ts >= lo) & (ts <= hi))
-    named = orders.join(_staff_names(db), "employee_id").dropDuplicates(["seq"])
+    orders = orders.select("seq", "employee_id")
+    named = orders.join(_staff_names(db), "employee_id").distinct()
     return named.groupBy("name").agg(F.count(F.lit(1)).cast("bigint").alias("orders_created"))

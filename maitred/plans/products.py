@@ -26,7 +26,7 @@ def product_price_bands(spark: SparkSession, root: str, normal: float = 10,
                         expensive: float = 25) -> DataFrame:
     """Order lines per (name, price), most ordered first, with a price band."""
     db = open_db(spark, root)
-    per_product = (messages(db.order_item).groupBy("product_id")
+    per_product = (messages(db.order_item, "product_id").groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("lines")))
     return (db.product.join(per_product, "product_id", "left")
             .groupBy("name", "price")
@@ -40,7 +40,7 @@ def items_for_product(spark: SparkSession, root: str,
     """All order lines of one product; the filter reaches the Parquet scan."""
     db = open_db(spark, root)
     return (db.order_item.where(F.col("product_id") == F.lit(product_id))
-            .dropDuplicates(["seq"]).select("order_id", "product_id", "quantity"))
+            .distinct().select("order_id", "product_id", "quantity"))
 
 
 def snapshot_store(spark: SparkSession, root: str) -> TableStore:
@@ -137,7 +137,8 @@ def sales_snapshot_drift(spark: SparkSession, root: str,
 def top_products_per_month(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k products with the most units sold in each month, ties kept."""
     db = open_db(spark, root)
-    orders = (order_messages(db.tab_order).where(F.col("date_time").isNotNull())
+    orders = (order_messages(db.tab_order, "order_id", "date_time")
+              .where(F.col("date_time").isNotNull())
               .select("order_id", month_of(F.col("date_time")).alias("month")))
     lines = (messages(db.order_item).where(F.col("quantity").isNotNull())
              .join(db.product.select("product_id"), "product_id", "left_semi")
@@ -152,7 +153,7 @@ def top_products_per_month(spark: SparkSession, root: str, k: int = 5) -> DataFr
 def employee_monthly_sales_rank(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Employees ranked by monthly revenue of the orders they took; top k kept."""
     db = open_db(spark, root)
-    orders = (order_messages(db.tab_order)
+    orders = (order_messages(db.tab_order, "order_id", "employee_id", "date_time")
               .where(F.col("employee_id").isNotNull() & F.col("date_time").isNotNull())
               .select("order_id", "employee_id", month_of(F.col("date_time")).alias("month")))
     menu = db.product.select("product_id", "price")
@@ -179,7 +180,8 @@ def frequently_bought_together(spark: SparkSession, root: str,
     whatever the number of lines of the order.
     """
     db = open_db(spark, root)
-    baskets = (messages(db.order_item).where(F.col("order_id").isNotNull())
+    baskets = (messages(db.order_item, "order_id", "product_id")
+               .where(F.col("order_id").isNotNull())
                .join(db.product.select("product_id"), "product_id", "left_semi")
                .select("order_id", "product_id").distinct())
     holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
@@ -202,7 +204,7 @@ def approx_top_products(spark: SparkSession, root: str, min_share: float = 0.01)
     The counts are exact: a grouped count that combines on the map side is as
     cheap as a sketch here, so the estimate carries no error."""
     db = open_db(spark, root)
-    counts = messages(db.order_item).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = messages(db.order_item, "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     n = counts.agg(F.sum("lines")).scalar()
     return (counts.where(F.col("lines") >= F.lit(min_share) * n)
             .select("product_id", F.col("lines").cast("double").alias("lines"),

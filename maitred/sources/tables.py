@@ -21,9 +21,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def messages(df: DataFrame) -> DataFrame:
-    """One row per message: rows sharing ``seq`` are copies, keep one."""
-    return df.dropDuplicates(["seq"])
+def messages(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per message.
+
+    Rows sharing ``seq`` are exact copies of one message, so removing repeated
+    rows keeps exactly one row per ``seq``; it runs as a hash aggregate over
+    the rows' columns with a map-side combine.  Pass the columns a job needs
+    (``seq`` is always kept) so that the scan reads only those."""
+    if columns:
+        df = df.select(*dict.fromkeys(("seq", *columns)))
+    return df.distinct()
 
 
 def blank_to_null(c: Column) -> Column:

@@ -165,7 +165,7 @@ def hourly_order_counts(source: DataFrame, store_root: str, checkpoint: str,
     spark = source.sparkSession
     store = TableStore(spark, store_root)
     hour = F.date_trunc("hour", F.col("date_time")).cast("timestamp_ntz")
-    counts = (source.dropDuplicates(["seq"]).where(F.col("date_time").isNotNull())
+    counts = (source.select("seq", "date_time").distinct().where(F.col("date_time").isNotNull())
               .groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("orders")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
