@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from maitred.functions import char_len, person_id_ok
 from maitred.schema import LENGTH_BOUNDS, PRIMARY_KEYS, REFERENCES
-from maitred.sources import messages
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -127,7 +126,3 @@ def first_rule(conditions: list[tuple[str, Column]]) -> Column:
                 else F.when(cond, F.lit(name)).otherwise(expr))
     return expr
 
-
-def message_rows(df: DataFrame, has_seq: bool) -> DataFrame:
-    """One row per message for batch tables; other tables as given."""
-    return messages(df) if has_seq else df

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from maitred.operators import admission, intervals
 from maitred.operators.bills import daily_revenue
 from maitred.plans.common import open_db
 from maitred.schema import LOUNGE_CONFLICT_CODE, TABLE_CONFLICT_CODE
-from maitred.session import work_root
+from maitred.session import run_folder
 from maitred.sources import TableStore, messages
 
 
@@ -51,32 +49,28 @@ def admitted_bookings(db) -> DataFrame:
     return booking_decisions(db).where(F.col("status") == "accepted")
 
 
-def admit_booking_batch(spark: SparkSession, root: str) -> DataFrame:
+def admit_booking_batch(spark: SparkSession, root: str,
+                        store_root: str | None = None) -> DataFrame:
     """Decide every booking request and store the outcome.
 
     Accepted bookings are appended to the stored reservation table and rejected
     requests go to a quarantine with their rule and error code, in one commit
-    to the booking store.  Returns one row per message: seq, reservation_id,
-    status, rule, error_code.
+    to the booking store (a fresh one unless ``store_root`` is given).
+    Returns one row per message: seq, reservation_id, status, rule, error_code.
     """
     db = open_db(spark, root)
     decided = booking_decisions(db).checkpoint()
-    store = booking_store(spark, root)
+    store = TableStore(spark, store_root or run_folder(spark, "admit_booking_batch"))
     columns = ["seq", "reservation_id", "date_time", "number_of_persons", "duration",
                "customer_id", "table_id", "lounge_id"]
     store.commit({
         "reservation": decided.where(F.col("status") == "accepted").select(*columns),
         "reservation_quarantine": decided.where(F.col("status") == "rejected")
         .select(*columns, "rule", "error_code"),
-    }, label="admit_booking_batch")
+    }, label="admit_booking_batch", append=("reservation", "reservation_quarantine"))
     return decided.select("seq", "reservation_id", "status", "rule", "error_code")
 
 
-def booking_store(spark: SparkSession, root: str) -> TableStore:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return TableStore(spark, f"{work_root(spark)}/maitred/bookings/{tag}")
-
-
 def _admitted_spans(db) -> DataFrame:
     return (admitted_bookings(db).where(F.col("date_time").isNotNull())
             .select("seq", "venue_kind", "venue_id", "date_time", "duration",

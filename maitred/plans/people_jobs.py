@@ -19,22 +19,17 @@ def register_people(spark: SparkSession, root: str, store_root: str | None = Non
     step: seq, step, person_id, status."""
     db = open_db(spark, root)
     store = TableStore(spark, store_root or run_folder(spark, "register_people"))
-    if store.has("person"):
-        person, staff, guest = store.read("person"), store.read("staff"), store.read("guest")
-    else:
-        person, staff, guest = db.person, db.staff, db.guest
-    done = people.register(db.signup, person, staff, guest)
+    if not store.has("person"):
+        # The store starts from the stored tables as they are.
+        store.commit({"person": db.person, "staff": db.staff, "guest": db.guest},
+                     label="initial")
+    done = people.register(db.signup, store.read("person"), store.read("staff"),
+                           store.read("guest"))
     outcomes = done["outcomes"].checkpoint()
     store.commit({"person": done["new_person"], "staff": done["new_staff"],
-                  "guest": done["new_guest"], "registration_log": outcomes}
-                 if store.has("person") else
-                 {"person": person.unionByName(done["new_person"]),
-                  "staff": staff.unionByName(done["new_staff"]),
-                  "guest": guest.unionByName(done["new_guest"]),
-                  "registration_log": outcomes},
+                  "guest": done["new_guest"], "registration_log": outcomes},
                  label="register_people",
-                 append=("person", "staff", "guest", "registration_log")
-                 if store.has("person") else ("registration_log",))
+                 append=("person", "staff", "guest", "registration_log"))
     return outcomes
 
 

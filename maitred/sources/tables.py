@@ -7,8 +7,6 @@ and the Parquet scan prunes columns and receives pushed-down filters.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,7 +58,3 @@ class Database:
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
-
-    @cached_property
-    def names(self) -> tuple[str, ...]:
-        return tuple(SCHEMAS)
