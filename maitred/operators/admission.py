@@ -101,11 +101,10 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
         return _chunk(c, chunk_micros, offset_micros)
 
     timed = candidates.where(F.col("date_time").isNotNull())
-    untimed = (candidates.where(F.col("date_time").isNull())
-               .select("seq", F.lit(True).alias("accepted")))
 
-    own = timed.select(*venue, "seq", start.alias("s"), end.alias("e")) \
-        .withColumn("chunk", chunk_of(F.col("s")))
+    # Materialized once: every round and check below reads these rows.
+    own = (timed.select(*venue, "seq", start.alias("s"), end.alias("e"))
+           .withColumn("chunk", chunk_of(F.col("s"))).checkpoint())
     own_rows = own.select(*venue, "chunk", "seq", "s", "e", F.lit(False).alias("fixed"))
 
     def as_halo(df: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     crosser_halo = as_halo(
         crossing.select(*venue, "seq", "s", "e",
                         F.explode(F.sequence(F.col("chunk") + 1, chunk_of(F.col("e"))))
-                        .alias("chunk"))).checkpoint()
+                        .alias("chunk")))
     targets = crosser_halo.select(*venue, "chunk").distinct()
     # Only crossers that lie in a target chunk can change after the first round.
     movable = crossing.join(targets, [*venue, "chunk"], "left_semi").select("seq")
@@ -164,6 +163,8 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
         else:
             raise RuntimeError("booking admission did not settle")
     _log.info("booking admission settled after %d rounds", rounds)
+    untimed = (candidates.where(F.col("date_time").isNull())
+               .select("seq", F.lit(True).alias("accepted")))
     return decisions.unionByName(untimed)
 
 
@@ -234,7 +235,7 @@ def admit_requests(requests: DataFrame, guest: DataFrame, dining_table: DataFram
     'rejected'), rule (NULL, 'venue', 'fk', 'pk' or 'conflict') and error_code
     (-20020 / -20021 for conflicts at a table / lounge, else NULL).
     """
-    checked = validate_requests(requests, guest, dining_table, lounge, prior_ids)
+    checked = validate_requests(requests, guest, dining_table, lounge, prior_ids).checkpoint()
     valid = checked.where(F.col("rule").isNull())
     verdict = decide(valid.select("seq", "venue_kind", "venue_id", "date_time", "duration"),
                      fixed)
