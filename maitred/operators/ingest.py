@@ -151,8 +151,8 @@ def apply_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab:
     written tables all come from one evaluation of the rules."""
     checked = check_lines(batch, tab_order, product, stored_lines).checkpoint()
     accepted = checked.where(F.col("status") == "accepted")
-    new_tab = accrue(tab, tab_deltas(accepted)).select("tab_id", "table_id", "lounge_id",
-                                                       "total_sum")
+    new_tab = accrue(tab, tab_deltas(accepted)).select(
+        "tab_id", "table_id", "lounge_id", "total_sum").checkpoint()
     return {
         "checked": checked,
         "accepted": accepted.select("order_id", "product_id", "quantity", "seq"),

@@ -52,7 +52,7 @@ def ingest_orders(spark: SparkSession, root: str, next_value: int = 1,
                           F.lit(after).cast("bigint").alias("next_value_after"))
 
 
-def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> None:
+def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> dict:
     """Validate one batch of lines against a store and commit the outcome."""
     if store.has("tab"):
         stored_lines, tab = store.read("order_item"), store.read("tab")
@@ -66,13 +66,12 @@ def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> None:
     store.commit({"order_item": out["accepted"], "order_item_quarantine": out["rejected"],
                   "tab": out["tab"], "tab_overflow": out["overflow"]},
                  label=label, append=("order_item", "order_item_quarantine"))
+    return out
 
 
-def _result(db, store: TableStore, baseline_lines: DataFrame | None) -> DataFrame:
-    """Per tab: stored total and lines accepted by this run."""
+def _result(db, store: TableStore) -> DataFrame:
+    """Per tab: stored total and lines accepted into the store."""
     lines = store.read("order_item")
-    if baseline_lines is not None:
-        lines = lines.join(baseline_lines.select("seq"), "seq", "left_anti")
     counts = (lines.join(ingest.order_tabs(db.tab_order), "order_id")
               .groupBy("tab_id").agg(F.count(F.lit(1)).alias("lines_accepted")))
     return (store.read("tab").join(counts, "tab_id", "left")
@@ -89,15 +88,18 @@ def ingest_order_items(spark: SparkSession, root: str,
     Writes the accepted lines, a quarantine of rejected lines with their rule,
     the updated tab table and the tabs whose total outgrew decimal(10,2).
     Applying the same batch to the same store again adds nothing.  Returns one
-    row per tab: tab_id, table_id, lounge_id, total_sum, lines_accepted.
+    row per tab: tab_id, table_id, lounge_id, total_sum, lines_accepted (by
+    this call).
     """
     db = open_db(spark, root)
     store = _store(spark, "ingest_order_items", store_root)
-    before = store.read("order_item") if store.has("tab") else None
-    if before is not None:
-        before = before.select("seq").checkpoint()
-    _apply_lines(db, store, db.order_item, "ingest_order_items")
-    return _result(db, store, before)
+    out = _apply_lines(db, store, db.order_item, "ingest_order_items")
+    counts = (out["checked"].where((F.col("status") == "accepted") & F.col("tab_id").isNotNull())
+              .groupBy("tab_id").agg(F.count(F.lit(1)).alias("lines_accepted")))
+    return (out["tab"].join(counts, "tab_id", "left")
+            .select("tab_id", "table_id", "lounge_id", "total_sum",
+                    F.coalesce(F.col("lines_accepted"), F.lit(0)).cast("bigint")
+                    .alias("lines_accepted")))
 
 
 def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None = None,
@@ -130,7 +132,7 @@ def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None
             applied += 1
     if not store.has("tab"):
         _apply_lines(db, store, db.order_item.limit(0), f"part {parts} of {parts}")
-    return _result(db, store, None)
+    return _result(db, store)
 
 
 def tab_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:

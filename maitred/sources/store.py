@@ -35,31 +35,24 @@ class TableStore:
         self.log_path = f"{self.root}/_commits"
 
     # -- commit log -----------------------------------------------------
-    def _log(self) -> DataFrame | None:
+    def _entries(self) -> list:
+        """Every commit record (one small read of the log), oldest first."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         except Exception as exc:  # the log does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
+        return sorted(log.collect(), key=lambda r: (r.version, r.table_name))
 
     def history(self) -> list[tuple[int, str, str, str | None]]:
         """All commit records (version, table, path, label), oldest first."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.orderBy("version", "table_name").collect()
-        return [(r.version, r.table_name, r.path, r.label) for r in rows]
+        return [(r.version, r.table_name, r.path, r.label) for r in self._entries()]
 
     def latest(self, name: str | None = None) -> tuple[int, str | None] | None:
         """The newest (version, label) holding ``name``, or of any table."""
-        log = self._log()
-        if log is None:
-            return None
-        if name is not None:
-            log = log.where(F.col("table_name") == name)
-        row = log.orderBy(F.desc("version")).select("version", "label").first()
-        return None if row is None else (row.version, row.label)
+        rows = [r for r in self._entries() if name is None or r.table_name == name]
+        return (rows[-1].version, rows[-1].label) if rows else None
 
     def has(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -70,18 +63,12 @@ class TableStore:
 
         The state is the last full version of the table plus every part
         appended after it."""
-        log = self._log()
-        if log is None:
-            raise KeyError(f"no table {name!r} in {self.root}")
-        rows = log.where(F.col("table_name") == name)
-        if version is not None:
-            rows = rows.where(F.col("version") <= version)
-        entries = rows.select("version", "path", "mode").orderBy("version").collect()
+        entries = [r for r in self._entries() if r.table_name == name
+                   and (version is None or r.version <= version)]
         if not entries:
             raise KeyError(f"no table {name!r} in {self.root}")
         last_full = max((i for i, e in enumerate(entries) if e.mode == "replace"), default=0)
-        paths = [e.path for e in entries[last_full:]]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*[e.path for e in entries[last_full:]])
 
     def commit(self, tables: dict[str, DataFrame], label: str | None = None,
                append: tuple[str, ...] = ()) -> int:
