@@ -20,9 +20,9 @@ def register_people(spark: SparkSession, root: str, store_root: str | None = Non
     db = open_db(spark, root)
     store = TableStore(spark, store_root or run_folder(spark, "register_people"))
     if not store.has("person"):
-        # The store starts from the stored tables as they are.
-        store.commit({"person": db.person, "staff": db.staff, "guest": db.guest},
-                     label="initial")
+        # The store starts from the stored tables as they are, without a copy.
+        store.adopt({name: f"{db.root}/{name}.parquet" for name in ("person", "staff", "guest")},
+                    label="initial")
     done = people.register(db.signup, store.read("person"), store.read("staff"),
                            store.read("guest"))
     outcomes = done["outcomes"].checkpoint()

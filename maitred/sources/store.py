@@ -70,21 +70,35 @@ class TableStore:
         last_full = max((i for i, e in enumerate(entries) if e.mode == "replace"), default=0)
         return self.spark.read.parquet(*[e.path for e in entries[last_full:]])
 
+    def adopt(self, paths: dict[str, str], label: str | None = None) -> int:
+        """Make existing tables (folders or files that are never changed) the
+        starting version of tables in this store, without copying them."""
+        return self._log_commit([(name, path, "replace") for name, path in paths.items()],
+                                label)
+
+    def _next_version(self) -> int:
+        latest = self.latest()
+        return 1 if latest is None else latest[0] + 1
+
+    def _log_commit(self, records: list[tuple[str, str, str]], label: str | None,
+                    version: int | None = None) -> int:
+        version = version or self._next_version()
+        rows = [(version, name, path, label, mode) for name, path, mode in records]
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.log_path))
+        return version
+
     def commit(self, tables: dict[str, DataFrame], label: str | None = None,
                append: tuple[str, ...] = ()) -> int:
         """Write ``tables`` as one new version and make them visible together.
 
         Tables named in ``append`` are added as a new part of the table;
         the others replace it."""
-        latest = self.latest()
-        version = 1 if latest is None else latest[0] + 1
+        version = self._next_version()
         token = uuid.uuid4().hex[:8]
         records = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/v{version:08d}-{token}"
             df.write.mode("errorifexists").parquet(path)
-            records.append((version, name, path, label,
-                            "append" if name in append else "replace"))
-        (self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.log_path))
-        return version
+            records.append((name, path, "append" if name in append else "replace"))
+        return self._log_commit(records, label, version)
