@@ -217,8 +217,9 @@ def validate_requests(requests: DataFrame, guest: DataFrame, dining_table: DataF
     r = r.join(first, "reservation_id", "left")
     pk_bad = F.col("rule").isNull() & (F.col("seq") > F.col("_first_seq"))
     if prior_ids is not None:
-        known = (prior_ids.select("reservation_id").dropDuplicates(["reservation_id"])
-                 .withColumn("_prior", F.lit(True)))
+        known = (prior_ids.select("reservation_id")
+                 .join(r.select("reservation_id").distinct(), "reservation_id", "left_semi")
+                 .distinct().withColumn("_prior", F.lit(True)))
         r = r.join(known, "reservation_id", "left")
         pk_bad = F.col("rule").isNull() & ((F.col("seq") > F.col("_first_seq"))
                                            | F.col("_prior").isNotNull())

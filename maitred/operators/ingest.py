@@ -54,8 +54,11 @@ def ingest_orders(batch: DataFrame, tab: DataFrame, staff: DataFrame, next_value
     checked = checked.join(first, "order_id", "left")
     pk_bad = F.col("seq") > F.col("_first_seq")
     if stored_ids is not None:
-        known = stored_ids.select("order_id", F.lit(True).alias("_stored")) \
-            .dropDuplicates(["order_id"])
+        # Only stored ids that the batch uses matter: the semi join against the
+        # batch's ids keeps the stored side from being shuffled whole.
+        known = (stored_ids.select("order_id")
+                 .join(orders.select("order_id").distinct(), "order_id", "left_semi")
+                 .distinct().withColumn("_stored", F.lit(True)))
         checked = checked.join(known, "order_id", "left")
         pk_bad = pk_bad | F.col("_stored").isNotNull()
     checked = checked.withColumn(
@@ -99,7 +102,9 @@ def check_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame,
     checked = checked.join(first, key, "left")
     pk_bad = F.col("seq") > F.col("_first_seq")
     if stored_lines is not None:
-        known = stored_lines.select(*key, F.lit(True).alias("_stored")).dropDuplicates(key)
+        known = (stored_lines.select(*key)
+                 .join(lines.select(*key).distinct(), key, "left_semi")
+                 .distinct().withColumn("_stored", F.lit(True)))
         checked = checked.join(known, key, "left")
         pk_bad = pk_bad | F.col("_stored").isNotNull()
     checked = checked.withColumn(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maitred.functions import char_len, person_id_ok
+from maitred.session import work_root
 from maitred.sources import blanks_to_null, messages
 
 ROLES = {"employee": "position", "customer": "loyalty_tier"}
@@ -41,7 +42,10 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
         "seq", F.lit("role").alias("step"), "person_id", F.lit("error").alias("status"))
 
     req = requests.where(good_role)
-    known = person.select("person_id", F.lit(True).alias("_stored")).dropDuplicates(["person_id"])
+    asked = req.select("person_id").distinct()
+    # Stored rows matter only for the ids the requests name.
+    known = (person.select("person_id").join(asked, "person_id", "left_semi").distinct()
+             .withColumn("_stored", F.lit(True)))
     req = req.join(known, "person_id", "left")
     valid_person = (F.coalesce(person_id_ok(F.col("person_id")), F.lit(False))
                     & _fits("name", 20) & _fits("tel", 15) & _fits("email", 50))
@@ -59,7 +63,8 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
         .otherwise(F.col("loyalty_tier"))
     has_role = (staff.select("person_id", F.lit("employee").alias("role"))
                 .unionByName(guest.select("person_id", F.lit("customer").alias("role")))
-                .dropDuplicates(["person_id", "role"]).withColumn("_has_role", F.lit(True)))
+                .join(asked, "person_id", "left_semi")
+                .distinct().withColumn("_has_role", F.lit(True)))
     roles = (req.where(F.col("_person_status") != "error")
              .withColumn("_field", role_field)
              .join(has_role, ["person_id", "role"], "left"))
@@ -72,16 +77,20 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
                          F.lit("error"))
                    .when(F.col("seq") == F.col("_role_seq"), F.lit("inserted"))
                    .otherwise(F.lit("skipped")))
-    roles = roles.withColumn("_role_status", role_status)
+    roles = roles.select("seq", role_status.alias("_role_status"))
+    # One row per request with both outcomes, materialized once for all outputs.
+    work_root(signup.sparkSession)
+    decided = req.join(roles, "seq", "left").checkpoint()
 
-    outcomes = (req.select("seq", F.lit("person").alias("step"), "person_id",
-                           F.col("_person_status").alias("status"))
-                .unionByName(roles.select("seq", F.lit("role").alias("step"), "person_id",
-                                          F.col("_role_status").alias("status")))
+    outcomes = (decided.select("seq", F.lit("person").alias("step"), "person_id",
+                               F.col("_person_status").alias("status"))
+                .unionByName(decided.where(F.col("_role_status").isNotNull())
+                             .select("seq", F.lit("role").alias("step"), "person_id",
+                                     F.col("_role_status").alias("status")))
                 .unionByName(bad))
-    new_person = (req.where(F.col("_person_status") == "inserted")
+    new_person = (decided.where(F.col("_person_status") == "inserted")
                   .select("person_id", "name", "tel", "email"))
-    inserted_roles = roles.where(F.col("_role_status") == "inserted")
+    inserted_roles = decided.where(F.col("_role_status") == "inserted")
     new_staff = inserted_roles.where(F.col("role") == "employee").select("person_id",
                                                                           "position")
     new_guest = inserted_roles.where(F.col("role") == "customer").select("person_id",
