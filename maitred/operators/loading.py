@@ -93,3 +93,21 @@ def quarantine(decided: dict[str, DataFrame]) -> DataFrame:
                       .select(F.lit(name).alias("table_name"), "rule", seq.alias("seq"),
                               key_text(PRIMARY_KEYS[name]).alias("key")))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def append_rows(name: str, batch: DataFrame, current: dict[str, DataFrame]) -> DataFrame:
+    """Check a batch of new rows for table ``name`` against the current tables.
+
+    The rules are those of the load (not_null, person_id, venue, bounds, fk,
+    pk); references are checked against the current parent tables, and a key
+    already held by the current table breaks pk like an earlier row of the
+    batch.  Returns the batch rows with ``rule`` (NULL for rows to append)."""
+    checked = validate_table(name, batch, current)
+    key = list(PRIMARY_KEYS[name])
+    held = (current[name].select(*key).where(~_any([F.col(c).isNull() for c in key]))
+            .join(checked.select(*key).distinct(), key, "left_semi").distinct()
+            .withColumn("_held", F.lit(True)))
+    checked = checked.join(held, key, "left")
+    return (checked.withColumn("rule", F.when(F.col("rule").isNull() & F.col("_held"),
+                                              F.lit("pk")).otherwise(F.col("rule")))
+            .drop("_held", "_order"))

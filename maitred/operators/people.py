@@ -33,13 +33,13 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
              guest: DataFrame) -> dict[str, DataFrame]:
     """Decide every sign-up message.
 
-    Returns ``outcomes`` (seq, step, person_id, status) and the rows to add:
+    Returns ``outcomes`` (seq, step, person_id, status, role) and the rows to add:
     ``new_person``, ``new_staff`` and ``new_guest``.
     """
     requests = blanks_to_null(messages(signup))
     good_role = F.col("role").isin(*ROLES)
     bad = requests.where(~good_role | F.col("role").isNull()).select(
-        "seq", F.lit("role").alias("step"), "person_id", F.lit("error").alias("status"))
+        "seq", F.lit("role").alias("step"), "person_id", F.lit("error").alias("status"), "role")
 
     req = requests.where(good_role)
     asked = req.select("person_id").distinct()
@@ -83,10 +83,10 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
     decided = req.join(roles, "seq", "left").checkpoint()
 
     outcomes = (decided.select("seq", F.lit("person").alias("step"), "person_id",
-                               F.col("_person_status").alias("status"))
+                               F.col("_person_status").alias("status"), "role")
                 .unionByName(decided.where(F.col("_role_status").isNotNull())
                              .select("seq", F.lit("role").alias("step"), "person_id",
-                                     F.col("_role_status").alias("status")))
+                                     F.col("_role_status").alias("status"), "role"))
                 .unionByName(bad))
     new_person = (decided.where(F.col("_person_status") == "inserted")
                   .select("person_id", "name", "tel", "email"))
@@ -97,3 +97,18 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
                                                                           "loyalty_tier")
     return {"outcomes": outcomes, "new_person": new_person, "new_staff": new_staff,
             "new_guest": new_guest}
+
+
+def outcome_messages(outcomes: DataFrame) -> DataFrame:
+    """The registration outcomes as a readable log: seq, entity ('person',
+    'staff' or 'guest'), key, status and a one-line message."""
+    entity = (F.when(F.col("step") == "person", F.lit("person"))
+              .when(F.col("role") == "employee", F.lit("staff"))
+              .when(F.col("role") == "customer", F.lit("guest"))
+              .otherwise(F.lit("role")))
+    message = F.concat_ws(" ", F.initcap(entity), F.col("person_id"),
+                          F.when(F.col("status") == "inserted", F.lit("was registered"))
+                          .when(F.col("status") == "skipped", F.lit("already exists"))
+                          .otherwise(F.lit("could not be registered")))
+    return outcomes.select("seq", entity.alias("entity"), F.col("person_id").alias("key"),
+                           "status", message.alias("message"))

@@ -25,7 +25,7 @@ def register_people(spark: SparkSession, root: str, store_root: str | None = Non
                     label="initial")
     done = people.register(db.signup, store.read("person"), store.read("staff"),
                            store.read("guest"))
-    outcomes = done["outcomes"].checkpoint()
+    outcomes = done["outcomes"].select("seq", "step", "person_id", "status").checkpoint()
     store.commit({"person": done["new_person"], "staff": done["new_staff"],
                   "guest": done["new_guest"], "registration_log": outcomes},
                  label="register_people",

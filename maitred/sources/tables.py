@@ -58,3 +58,24 @@ class Database:
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+# Column defaults of the database; every other omitted column is NULL.
+DEFAULTS = {("tab", "total_sum"): "0.00"}
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with exactly the declared columns of ``name``, in order and cast
+    to their declared types (ANSI casts fail on values that do not fit)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS[name].fields])
+
+
+def apply_defaults(batch: DataFrame, name: str) -> DataFrame:
+    """Add the declared columns a batch omits: the column default where one is
+    declared, else NULL.  A column that is present keeps its values, NULLs
+    included.  The result is conformed to the declared schema."""
+    present = set(batch.columns)
+    missing = {f.name: F.lit(DEFAULTS.get((name, f.name))).cast(f.dataType)
+               for f in SCHEMAS[name].fields if f.name not in present}
+    return conform(batch.withColumns(missing) if missing else batch, name)

@@ -149,7 +149,8 @@ def registration_stream(spark: SparkSession, store_root: str, person: DataFrame,
 
 
 def registration_results(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read("outcomes")
+    return TableStore(spark, store_root).read("outcomes").select("seq", "step", "person_id",
+                                                                  "status")
 
 
 # -- hourly order counts ------------------------------------------------

@@ -68,3 +68,12 @@ def test_type_bounds_count_code_points(spark, data_dir):
     rows = check_type_bounds(spark, f"{data_dir}/odd").collect()
     assert rows and all(r.length > 20 or r.column_name in (
         "person_id", "tel", "product_id", "email", "services") for r in rows)
+
+
+def test_outcome_messages(spark):
+    outcomes, done = run(spark, [
+        (1, "666666/6666", "Fay", None, None, "customer", None, "Gold")])
+    log = {(r.entity, r.status): r.message
+           for r in people.outcome_messages(done["outcomes"]).collect()}
+    assert log == {("person", "inserted"): "Person 666666/6666 was registered",
+                   ("guest", "inserted"): "Guest 666666/6666 was registered"}
