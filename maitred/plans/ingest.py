@@ -57,8 +57,9 @@ def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> dict:
     if store.has("tab"):
         stored_lines, tab = store.read("order_item"), store.read("tab")
         # Messages already applied (accepted or rejected) are not applied again.
-        seen = stored_lines.select("seq").unionByName(
-            store.read("order_item_quarantine").select("seq"))
+        seen = (stored_lines.select("seq")
+                .unionByName(store.read("order_item_quarantine").select("seq"))
+                .join(batch.select("seq").distinct(), "seq", "left_semi"))
         batch = batch.join(seen, "seq", "left_anti")
     else:
         stored_lines, tab = None, ingest.starting_tabs(db.tab)

@@ -44,7 +44,11 @@ class MessageStream:
             return  # already committed before a restart
         new = messages(batch)
         if self.store.has("_messages"):
-            new = new.join(self.store.read("_messages").select("seq"), "seq", "left_anti")
+            # Copies of messages seen in earlier micro-batches: the semi join
+            # against the batch's seqs keeps the log from being shuffled whole.
+            seen = (self.store.read("_messages").select("seq")
+                    .join(new.select("seq"), "seq", "left_semi"))
+            new = new.join(seen, "seq", "left_anti")
         new = new.checkpoint()
         lo = new.agg(F.min("seq"), F.max("seq")).first()
         if lo[0] is None:

@@ -17,9 +17,10 @@ def test_every_statement_has_a_job():
     assert sorted(JOBS) == reference_sql_names()
 
 
-@pytest.fixture(scope="module")
-def sf001(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_dir):
+    """The sf0.01 tables, and a small copy with NULLs, copies and repeated keys."""
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
