@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maitred.operators import ingest as ops
-from maitred.plans import admission, billing, bookings, ingest, people, people_jobs, products
+from maitred.plans import admission, billing, bookings, ingest, people, registry, products
 from maitred.schema import SCHEMAS
 from maitred.sources import TableStore
 from maitred.sources.generate import generate_order_items, generate_orders
@@ -67,7 +67,7 @@ def states(spark, tmp_path_factory):
 
     # Registration, then the stored people.
     reg = str(base / "reg")
-    outcomes = people_jobs.register_people(spark, raw, reg).collect()
+    outcomes = registry.register_people(spark, raw, reg).collect()
     store = TableStore(spark, reg)
     for name in ("person", "staff", "guest"):
         copy(spark, None, a, name, store.read(name))

@@ -3,11 +3,11 @@
 import pytest
 
 from frames import diff, duck_connect, duck_rows, normalized, spark_rows
-from maitred.plans import (admission, billing, bookings, checks, ingest, people, people_jobs,
+from maitred.plans import (admission, billing, bookings, checks, ingest, people, registry,
                            products, reference_sql, reference_sql_names)
 
 JOBS = {}
-for module in (admission, billing, bookings, checks, ingest, people, people_jobs, products):
+for module in (admission, billing, bookings, checks, ingest, people, registry, products):
     for name in reference_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
