@@ -135,22 +135,21 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
 
     first_rows = own_rows if fixed_halo is None else own_rows.unionByName(fixed_halo)
     decisions = _sweep(first_rows).checkpoint()
-    accepted = (crossers.join(decisions.where("accepted"), "seq", "left_semi")
-                .checkpoint())
     rounds = 1
-    if accepted.limit(1).count() > 0:
+    if crossers.limit(1).count() > 0:
         target_rows = own_rows.join(targets, [*venue, "chunk"], "left_semi")
         final = decisions.join(target_rows.select("seq"), "seq", "left_anti")
         if fixed_halo is not None:
             target_rows = target_rows.unionByName(
                 fixed_halo.join(targets, [*venue, "chunk"], "left_semi"))
-        target_rows = target_rows.checkpoint()
         settled_early = movable.limit(1).count() == 0
+        accepted = crossers.join(decisions.where("accepted"), "seq", "left_semi")
         for _ in range(max_rounds):
             rows = target_rows.unionByName(crosser_halo.join(accepted, "seq", "left_semi"))
             redone = _sweep(rows).checkpoint()
             rounds += 1
             if settled_early:
+                # No crosser lies in a re-swept chunk: the halo it used is final.
                 decisions = final.unionByName(redone)
                 break
             now = (crossers.join(final.unionByName(redone).where("accepted"), "seq",
