@@ -43,7 +43,7 @@ def items_for_product(spark: SparkSession, root: str,
             .distinct().select("order_id", "product_id", "quantity"))
 
 
-def snapshot_store(spark: SparkSession, root: str) -> TableStore:
+def _snapshot_store(spark: SparkSession, root: str) -> TableStore:
     """The store of sales snapshots taken from the tables under ``root``."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
     return TableStore(spark, f"{work_root(spark)}/maitred/snapshots/{tag}")
@@ -56,7 +56,7 @@ def refresh_product_sales(spark: SparkSession, root: str) -> DataFrame:
     to a fresh folder and becomes the current one only once complete, so
     readers see the previous snapshot until the refresh has finished."""
     db = open_db(spark, root)
-    store = snapshot_store(spark, root)
+    store = _snapshot_store(spark, root)
     store.commit({"product_sales": sales.product_sales(db.product, db.order_item)},
                  label="refresh")
     return store.read("product_sales")
@@ -67,7 +67,7 @@ def best_sellers(spark: SparkSession, root: str, min_sold: int = 50) -> DataFram
 
     Reads only the stored snapshot; the live tables are read only when no
     snapshot has ever been taken from ``root``."""
-    store = snapshot_store(spark, root)
+    store = _snapshot_store(spark, root)
     if not store.has("product_sales"):
         refresh_product_sales(spark, root)
     snap = store.read("product_sales")
