@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from maitred.operators import ingest
 
+# Person ids and products below are made up for the test.
 T = dt.datetime(2025, 1, 1, 12)
 TAB = "tab_id long, table_id long, lounge_id long, total_sum decimal(10,2)"
 ORDERS = "seq long, order_id long, date_time timestamp_ntz, tab_id long, employee_id string"
