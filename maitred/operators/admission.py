@@ -50,6 +50,7 @@ DAY_MICROS = 86_400 * 1_000_000
 # Chunks of a venue's time line start at 06:00, when venues are closed.
 CHUNK_OFFSET_MICROS = 6 * 3_600 * 1_000_000
 
+# The sweep's input carries no NULLs, so its integers stay int64 in pandas.
 _SWEEP_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("accepted", T.BooleanType(), False),
@@ -68,6 +69,8 @@ def _chunk(micros: Column, chunk_micros: int, offset_micros: int) -> Column:
 def _sweep(rows: DataFrame) -> DataFrame:
     """Sweep venue chunks, each in one task, streamed in (start, seq) order."""
     venue_chunk = ["venue_kind", "venue_id", "chunk"]
+    rows = rows.select(*venue_chunk, "seq", "s", F.col("e").isNotNull().alias("blocks"),
+                       F.coalesce(F.col("e"), F.col("s")).alias("e"), "fixed")
     return (rows.repartition(*venue_chunk)
             .sortWithinPartitions(*venue_chunk, "s", "seq")
             .mapInPandas(sweep_sorted, _SWEEP_SCHEMA))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import heapq
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -25,9 +24,9 @@ def sweep_sorted(batches):
     bookings is reset whenever the chunk changes.  Memory holds one batch and
     the heap, never a whole venue.
 
-    Columns: venue_kind, venue_id, chunk, seq, s (start, micros), e (end,
-    micros, NULL when the row cannot block) and fixed (True for an accepted
-    booking given from outside the chunk, which is never re-decided).  Yields
+    Columns: venue_kind, venue_id, chunk, seq, s (start, micros), blocks
+    (whether the row can block others), e (end, micros) and fixed (True for an
+    accepted booking given from outside the chunk, which is never re-decided).  Yields
     seq and accepted for the rows that are not fixed.  A request is blocked
     when the running accepted booking with the lowest seq came before it.
     """
@@ -39,9 +38,8 @@ def sweep_sorted(batches):
         chunks = pdf["chunk"].to_numpy()
         seqs = pdf["seq"].to_numpy()
         starts = pdf["s"].to_numpy()
-        ends_raw = pdf["e"].to_numpy(dtype="float64", na_value=np.nan)
-        can_block = ~np.isnan(ends_raw)
-        ends = np.where(can_block, ends_raw, 0).astype("int64")
+        can_block = pdf["blocks"].to_numpy(dtype=bool)
+        ends = pdf["e"].to_numpy(dtype="int64")
         fixed = pdf["fixed"].to_numpy(dtype=bool)
         out_seq: list[int] = []
         out_acc: list[bool] = []
