@@ -23,7 +23,7 @@ chunks that run into it ("halo" rows).  Their status comes from the previous
 round; the rounds repeat until the status of every chunk-crossing booking is
 unchanged, which is then exactly the sequential result: the first chunk of a
 venue is right after one round, and each round settles at least the next one.
-Bookings rarely cross midnight, so two rounds are the norm.  Each round is
+Few bookings run into the next chunk, so two rounds are the norm.  Each round is
 checkpointed into the shared checkpoint folder to cut its lineage.
 
 Only the sweep itself runs in Python (grouped pandas, Arrow batches); all

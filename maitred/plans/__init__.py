@@ -13,11 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The DuckDB statement that states what job ``name`` returns, used to test
     the job over the same tables registered as views under their names."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

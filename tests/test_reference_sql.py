@@ -4,17 +4,17 @@ import pytest
 
 from frames import diff, duck_connect, duck_rows, normalized, spark_rows
 from maitred.plans import (admission, billing, bookings, checks, ingest, people, registry,
-                           products, reference_sql, reference_sql_names)
+                           products, statement_sql, statement_names)
 
 JOBS = {}
 for module in (admission, billing, bookings, checks, ingest, people, registry, products):
-    for name in reference_sql_names():
+    for name in statement_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
 
 def test_every_statement_has_a_job():
-    assert sorted(JOBS) == reference_sql_names()
+    assert sorted(JOBS) == statement_names()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -28,10 +28,10 @@ def duck(sf001):
     return duck_connect(sf001)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", statement_names())
 def test_job_matches_statement(spark, sf001, duck, name):
     df = JOBS[name](spark, sf001)
-    cols, rows = duck_rows(duck, reference_sql(name))
+    cols, rows = duck_rows(duck, statement_sql(name))
     assert df.columns == cols
     got, want = normalized(spark_rows(df)), normalized(rows)
     assert got == want, diff(got, want)
