@@ -26,7 +26,7 @@ venue is right after one round, and each round settles at least the next one.
 Few bookings run into the next chunk, so two rounds are the norm.  Each round is
 checkpointed into the shared checkpoint folder to cut its lineage.
 
-Only the sweep itself runs in Python (grouped pandas, Arrow batches); all
+Only the sweep itself runs in Python (mapInPandas over sorted partitions); all
 validation, chunking and joining stay in Spark SQL expressions.
 """
 
