@@ -104,7 +104,7 @@ def ingest_order_items(spark: SparkSession, root: str,
 
 
 def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None = None,
-                         parts: int = 8, max_parts: int | None = None) -> DataFrame:
+                         parts: int = 4, max_parts: int | None = None) -> DataFrame:
     """Ingest the order lines in ``parts`` committed parts, resuming after the
     last committed part of an earlier, interrupted run on the same store.
 

@@ -32,10 +32,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._cached: list | None = None
 
     # -- commit log -----------------------------------------------------
     def _entries(self) -> list:
-        """Every commit record (one small read of the log), oldest first."""
+        """Every commit record, oldest first.
+
+        A store has one writer at a time; this object reads the log once and
+        then keeps it current with its own commits."""
+        if self._cached is None:
+            self._cached = self._read_log()
+        return self._cached
+
+    def _read_log(self) -> list:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         except Exception as exc:  # the log does not exist before the first commit
@@ -85,6 +94,10 @@ class TableStore:
         rows = [(version, name, path, label, mode) for name, path, mode in records]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
+        if self._cached is not None:
+            self._cached = sorted(self._cached + [T.Row(**dict(zip(_LOG_SCHEMA.fieldNames(), r)))
+                                                  for r in rows],
+                                  key=lambda r: (r.version, r.table_name))
         return version
 
     def commit(self, tables: dict[str, DataFrame], label: str | None = None,
