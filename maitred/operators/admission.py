@@ -66,14 +66,18 @@ def _chunk(micros: Column, chunk_micros: int, offset_micros: int) -> Column:
     return F.floor((micros - F.lit(offset_micros)) / F.lit(chunk_micros)).cast("long")
 
 
-def _sweep(rows: DataFrame) -> DataFrame:
-    """Sweep venue chunks, each in one task, streamed in (start, seq) order."""
+def sweep_input(rows: DataFrame) -> DataFrame:
+    """Rows laid out for the sweep: hashed on (venue, chunk), so the chunks of
+    one venue spread over tasks, and sorted by (start, seq) within a chunk."""
     venue_chunk = ["venue_kind", "venue_id", "chunk"]
     rows = rows.select(*venue_chunk, "seq", "s", F.col("e").isNotNull().alias("blocks"),
                        F.coalesce(F.col("e"), F.col("s")).alias("e"), "fixed")
-    return (rows.repartition(*venue_chunk)
-            .sortWithinPartitions(*venue_chunk, "s", "seq")
-            .mapInPandas(sweep_sorted, _SWEEP_SCHEMA))
+    return rows.repartition(*venue_chunk).sortWithinPartitions(*venue_chunk, "s", "seq")
+
+
+def _sweep(rows: DataFrame) -> DataFrame:
+    """Sweep venue chunks, each in one task, streamed in (start, seq) order."""
+    return sweep_input(rows).mapInPandas(sweep_sorted, _SWEEP_SCHEMA)
 
 
 def decide(candidates: DataFrame, fixed: DataFrame | None = None,

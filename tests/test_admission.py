@@ -98,3 +98,23 @@ def test_table_admission_matches_model_on_data(spark, data_dir):
     want = model(rows)
     got = {r.seq: r.status == "accepted" for r in admit_table_reservations(spark, root).collect()}
     assert got == want
+
+
+def test_a_busy_venue_spreads_over_tasks(spark):
+    rows = spark.range(0, 4000).select(
+        F.lit("lounge").alias("venue_kind"), F.lit(1).cast("long").alias("venue_id"),
+        F.col("id").alias("seq"),
+        (F.lit(1_735_725_600_000_000) + (F.col("id") % 60) * admission.DAY_MICROS
+         + (F.col("id") % 7) * 900_000_000).alias("s"),
+        F.lit(None).cast("long").alias("e"), F.lit(False).alias("fixed"))
+    rows = rows.withColumn("chunk", F.floor(F.col("s") / admission.DAY_MICROS).cast("long"))
+    laid_out = admission.sweep_input(rows)
+    # Small data would be coalesced into one task; look at the layout as it is
+    # at scale, where adaptive execution keeps partitions of useful size.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        tasks = laid_out.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set(key, "true")
+    assert tasks > 4
