@@ -109,3 +109,30 @@ def approx_tab_total_quantiles(spark: SparkSession, root: str,
     return (totals.where(F.col("tab_total").isNotNull()).agg(q.alias("q"))
             .select(F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def settled_tab_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Settled tabs with their stored total next to the bill at current prices,
+    to check settlements before their orders are purged.
+
+    One row per distinct settled tab_id: settled_at (the latest settlement),
+    known (the tab exists), stored_total, bill_total (as in
+    tab_totals_by_venue, NULL without priced lines), orders (order messages
+    with an id on the tab) and difference (stored minus bill, NULL if either
+    is NULL)."""
+    db = open_db(spark, root)
+    settled = db.settlement.groupBy("tab_id").agg(F.max("settled_at").alias("settled_at"))
+    orders = (bills.order_messages(db.tab_order, "order_id", "tab_id")
+              .join(settled.select("tab_id"), "tab_id", "left_semi"))
+    order_counts = orders.groupBy("tab_id").agg(F.count(F.lit(1)).alias("orders"))
+    totals = (orders.join(bills.order_values(db.order_item, db.product), "order_id")
+              .groupBy("tab_id").agg(F.sum("value").alias("bill_total")))
+    tabs = db.tab.select("tab_id", F.lit(True).alias("known"),
+                         F.col("total_sum").alias("stored_total"))
+    out = (settled.join(tabs, "tab_id", "left").join(order_counts, "tab_id", "left")
+           .join(totals, "tab_id", "left"))
+    return out.select(
+        "tab_id", "settled_at", F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+        "stored_total", to_money(F.col("bill_total")).alias("bill_total"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        to_money(F.col("stored_total") - F.col("bill_total")).alias("difference"))
