@@ -13,11 +13,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from maitred.plans import admission, billing, bookings, checks, forecast, ingest, people, \
-    products, registry
+from maitred.plans import admission, billing, bookings, checks, forecast, ingest, loading, \
+    people, products, registry
 from maitred.session import build_session
 
-MODULES = (admission, billing, bookings, checks, forecast, ingest, people, products, registry)
+MODULES = (admission, billing, bookings, checks, forecast, ingest, loading, people, products,
+           registry)
 
 
 def jobs() -> dict:

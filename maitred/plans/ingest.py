@@ -221,22 +221,3 @@ def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
                        .alias("_us")).select(
         "seq", "order_id", "date_time", (F.col("_us") / 1_000_000).cast("bigint")
         .alias("lateness_seconds"))
-
-
-def load_database(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Read the ten raw tables with their declared schemas, reject rows that break
-    the rules, and write the valid database plus a quarantine of rejected rows.
-
-    Returns one row per table and rule with the number of rejected messages."""
-    from maitred.operators.loading import quarantine, validate_database
-    from maitred.schema import DATABASE_TABLES, SCHEMAS
-
-    db = open_db(spark, root)
-    decided = validate_database({name: db.table(name) for name in DATABASE_TABLES})
-    store = _store(spark, "load_database", store_root)
-    tables = {name: df.where(F.col("rule").isNull()).select(*SCHEMAS[name].fieldNames())
-              for name, df in decided.items()}
-    rejected = quarantine(decided)
-    store.commit({**tables, "quarantine": rejected}, label="load_database")
-    return (store.read("quarantine").groupBy("table_name", "rule")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rejected_rows")))

@@ -1,13 +1,14 @@
-"""Each job against the DuckDB statement that states what it returns (sf0.01)."""
+"""Each job against the DuckDB statement that states what it returns."""
 
 import pytest
 
 from frames import diff, duck_connect, duck_rows, normalized, spark_rows
-from maitred.plans import (admission, billing, bookings, checks, ingest, people, registry,
-                           products, statement_sql, statement_names)
+from maitred.plans import (admission, billing, bookings, checks, ingest, loading, people,
+                           products, registry, statement_names, statement_sql)
 
 JOBS = {}
-for module in (admission, billing, bookings, checks, ingest, people, registry, products):
+for module in (admission, billing, bookings, checks, ingest, loading, people, registry,
+               products):
     for name in statement_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
