@@ -172,3 +172,36 @@ def starting_tabs(tab: DataFrame) -> DataFrame:
     """The stored tab table with totals widened to decimal(18,2)."""
     return tab.select("tab_id", "table_id", "lounge_id",
                       F.col("total_sum").cast(WIDE_MONEY).alias("total_sum"))
+
+
+def purge_tabs(tab_order: DataFrame, order_item: DataFrame, tab_ids: DataFrame,
+               tab: DataFrame) -> dict[str, DataFrame]:
+    """Delete the orders of the given tabs and the lines of those orders.
+
+    Every order row on one of the tabs goes, and every line whose order_id is
+    the (non-NULL) id of a deleted order; tabs and their totals stay.  Returns
+    the remaining ``tab_order`` and ``order_item`` rows and a ``report`` with
+    one row per distinct tab id: known, orders_purged and items_purged
+    (repeated rows counted each; a line whose order id was deleted from two
+    tabs counts for both)."""
+    targets = tab_ids.select("tab_id").distinct()
+    doomed = tab_order.join(targets, "tab_id", "left_semi")
+    doomed_ids = (doomed.where(F.col("order_id").isNotNull())
+                  .select("tab_id", "order_id").distinct())
+    order_counts = doomed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("orders_purged"))
+    item_counts = (order_item.select("order_id").join(doomed_ids, "order_id")
+                   .groupBy("tab_id").agg(F.count(F.lit(1)).alias("items_purged")))
+    known = tab.select("tab_id").distinct().withColumn("known", F.lit(True))
+    report = (targets.join(known, "tab_id", "left")
+              .join(order_counts, "tab_id", "left").join(item_counts, "tab_id", "left")
+              .select("tab_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+                      F.coalesce(F.col("orders_purged"), F.lit(0)).cast("bigint")
+                      .alias("orders_purged"),
+                      F.coalesce(F.col("items_purged"), F.lit(0)).cast("bigint")
+                      .alias("items_purged")))
+    return {
+        "report": report,
+        "tab_order": tab_order.join(targets, "tab_id", "left_anti"),
+        "order_item": order_item.join(doomed_ids.select("order_id").distinct(), "order_id",
+                                      "left_anti"),
+    }

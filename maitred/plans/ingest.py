@@ -169,24 +169,9 @@ def purge_settled_tabs(spark: SparkSession, root: str,
         orders, items = store.read("tab_order"), store.read("order_item")
     else:
         orders, items = db.tab_order, db.order_item
-    settled = db.settlement.select("tab_id").distinct()
-    doomed = orders.join(settled, "tab_id", "left_semi")
-    doomed_ids = doomed.where(F.col("order_id").isNotNull()).select("tab_id", "order_id") \
-        .distinct()
-    order_counts = doomed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("orders_purged"))
-    item_counts = (items.select("order_id").join(doomed_ids, "order_id")
-                   .groupBy("tab_id").agg(F.count(F.lit(1)).alias("items_purged")))
-    report = (settled.join(db.tab.select("tab_id", F.lit(True).alias("known"))
-                           .dropDuplicates(["tab_id"]), "tab_id", "left")
-              .join(order_counts, "tab_id", "left").join(item_counts, "tab_id", "left")
-              .select("tab_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-                      F.coalesce(F.col("orders_purged"), F.lit(0)).cast("bigint")
-                      .alias("orders_purged"),
-                      F.coalesce(F.col("items_purged"), F.lit(0)).cast("bigint")
-                      .alias("items_purged"))).checkpoint()
-    kept_orders = orders.join(settled, "tab_id", "left_anti")
-    kept_items = items.join(doomed_ids.select("order_id").distinct(), "order_id", "left_anti")
-    store.commit({"tab_order": kept_orders, "order_item": kept_items,
+    out = ingest.purge_tabs(orders, items, db.settlement.select("tab_id"), db.tab)
+    report = out["report"].checkpoint()
+    store.commit({"tab_order": out["tab_order"], "order_item": out["order_item"],
                   "purge_report": report}, label="purge_settled_tabs")
     return report
 
