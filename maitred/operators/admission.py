@@ -117,24 +117,35 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     def as_halo(df: DataFrame) -> DataFrame:
         return df.select(*venue, "chunk", "seq", "s", "e", F.lit(True).alias("fixed"))
 
+    # The first and last chunk holding requests of each venue (one row per
+    # venue): halo rows beyond them would block nothing, so a booking of any
+    # length is listed under at most the chunks its venue has.
+    span = own.groupBy(*venue).agg(F.min("chunk").alias("_first"),
+                                   F.max("chunk").alias("_last"))
+
     fixed_halo = None
     if fixed is not None:
         f = (fixed.where(F.col("date_time").isNotNull() & (F.col("duration") >= 0))
              .select(*venue, F.lit(-1).cast("long").alias("seq"), start.alias("s"),
-                     end.alias("e")))
+                     end.alias("e"))
+             .join(span, venue)
+             .withColumn("_from", F.greatest(chunk_of(F.col("s")), F.col("_first")))
+             .withColumn("_to", F.least(chunk_of(F.col("e")), F.col("_last")))
+             .where(F.col("_from") <= F.col("_to")))
         fixed_halo = as_halo(
             f.select(*venue, "seq", "s", "e",
-                     F.explode(F.sequence(chunk_of(F.col("s")), chunk_of(F.col("e"))))
-                     .alias("chunk"))
+                     F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("chunk"))
             .join(own.select(*venue, "chunk").distinct(), [*venue, "chunk"], "left_semi"))
 
     # Bookings that run from their chunk into later chunks of the same venue,
     # listed under every later chunk they reach.
-    crossing = own.where(F.col("e").isNotNull() & (chunk_of(F.col("e")) > F.col("chunk")))
+    crossing = (own.join(span, venue)
+                .withColumn("_to", F.least(chunk_of(F.col("e")), F.col("_last")))
+                .where(F.col("e").isNotNull() & (F.col("_to") > F.col("chunk"))))
     crossers = crossing.select("seq")
     crosser_halo = as_halo(
         crossing.select(*venue, "seq", "s", "e",
-                        F.explode(F.sequence(F.col("chunk") + 1, chunk_of(F.col("e"))))
+                        F.explode(F.sequence(F.col("chunk") + 1, F.col("_to")))
                         .alias("chunk")))
     targets = crosser_halo.select(*venue, "chunk").distinct()
     # Only crossers that lie in a target chunk can change after the first round.

@@ -118,3 +118,37 @@ def test_a_busy_venue_spreads_over_tasks(spark):
     finally:
         spark.conf.set(key, "true")
     assert tasks > 4
+
+
+def test_very_long_bookings(spark):
+    rows = random_requests(300, 2, 7)
+    # A booking running for about nineteen years, and one for a month.
+    rows += [(5, "table", 1, T + dt.timedelta(hours=1), 10_000_000),
+             (70_000, "lounge", 2, T + dt.timedelta(days=2), 43_200)]
+    assert decide(spark, rows) == model(rows)
+
+
+def _spans(spark, rows):
+    from maitred.operators import intervals
+
+    df = spark.createDataFrame(rows, SCHEMA)
+    return intervals, intervals.spans(df)
+
+
+def test_peak_and_overlaps_with_long_spans(spark):
+    rnd = random.Random(11)
+    rows = [(i, "table", 1, T + dt.timedelta(minutes=15 * rnd.randrange(0, 800)),
+             rnd.choice([30, 60, 120, 600, 3000])) for i in range(1, 120)]
+    rows.append((500, "table", 1, T + dt.timedelta(days=3), 10_000_000))
+    intervals, sp = _spans(spark, rows)
+    spans = [(seq, s, s + dt.timedelta(minutes=d)) for seq, _, _, s, d in rows]
+    # Brute force: the count at every start instant (peaks happen at starts).
+    best = max((sum(a <= t < b for _, a, b in spans), -t.timestamp(), t)
+               for _, t, _ in spans)
+    peak = intervals.peak_concurrency(sp).first()
+    assert (peak.peak_bookings, peak.peak_start) == (best[0], best[2])
+    pairs = {(min(x[0], y[0]), max(x[0], y[0]))
+             for x in spans for y in spans
+             if x[0] != y[0] and x[1] < y[2] and y[1] < x[2]}
+    got = {(r.first_seq, r.second_seq) for r in intervals.overlapping_pairs(sp).collect()}
+    assert got == pairs
