@@ -117,20 +117,19 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     def as_halo(df: DataFrame) -> DataFrame:
         return df.select(*venue, "chunk", "seq", "s", "e", F.lit(True).alias("fixed"))
 
-    # The first and last chunk holding requests of each venue (one row per
-    # venue): halo rows beyond them would block nothing, so a booking of any
-    # length is listed under at most the chunks its venue has.
-    span = own.groupBy(*venue).agg(F.min("chunk").alias("_first"),
-                                   F.max("chunk").alias("_last"))
+    # The first and last chunk holding any request: halo rows beyond them
+    # would block nothing, so a booking of any length is listed under at most
+    # the chunks the requests cover.
+    lo, hi = own.agg(F.min("chunk"), F.max("chunk")).first()
+    lo, hi = (0, -1) if lo is None else (lo, hi)
 
     fixed_halo = None
     if fixed is not None:
         f = (fixed.where(F.col("date_time").isNotNull() & (F.col("duration") >= 0))
              .select(*venue, F.lit(-1).cast("long").alias("seq"), start.alias("s"),
                      end.alias("e"))
-             .join(span, venue)
-             .withColumn("_from", F.greatest(chunk_of(F.col("s")), F.col("_first")))
-             .withColumn("_to", F.least(chunk_of(F.col("e")), F.col("_last")))
+             .withColumn("_from", F.greatest(chunk_of(F.col("s")), F.lit(lo)))
+             .withColumn("_to", F.least(chunk_of(F.col("e")), F.lit(hi)))
              .where(F.col("_from") <= F.col("_to")))
         fixed_halo = as_halo(
             f.select(*venue, "seq", "s", "e",
@@ -139,8 +138,7 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
 
     # Bookings that run from their chunk into later chunks of the same venue,
     # listed under every later chunk they reach.
-    crossing = (own.join(span, venue)
-                .withColumn("_to", F.least(chunk_of(F.col("e")), F.col("_last")))
+    crossing = (own.withColumn("_to", F.least(chunk_of(F.col("e")), F.lit(hi)))
                 .where(F.col("e").isNotNull() & (F.col("_to") > F.col("chunk"))))
     crossers = crossing.select("seq")
     crosser_halo = as_halo(

@@ -39,14 +39,14 @@ def overlapping_pairs(sp: DataFrame, bucket_micros: int = 2 * HOUR_MICROS) -> Da
     its common part begins, so each pair comes out once.
     """
     # A pair is found in the bucket where the later of its starts falls, so a
-    # span is listed only up to the last bucket holding a start of its venue.
-    last = sp.groupBy(*VENUE).agg(F.max(_bucket(F.col("s"), bucket_micros)).alias("_last"))
-    binned = (sp.join(last, VENUE)
-              .select(*VENUE, "seq", "s", "e",
-                      F.explode(F.sequence(
-                          _bucket(F.col("s"), bucket_micros),
-                          F.least(_bucket(F.col("e") - 1, bucket_micros), F.col("_last"))))
-                      .alias("bucket")))
+    # span is listed only up to the last bucket holding any start.
+    last = sp.agg(F.max("s")).first()[0]
+    last = 0 if last is None else last // bucket_micros
+    binned = sp.select(*VENUE, "seq", "s", "e",
+                       F.explode(F.sequence(
+                           _bucket(F.col("s"), bucket_micros),
+                           F.least(_bucket(F.col("e") - 1, bucket_micros), F.lit(last))))
+                       .alias("bucket"))
     a = binned.select(*VENUE, "bucket", F.col("seq").alias("first_seq"),
                       F.col("s").alias("s1"), F.col("e").alias("e1"))
     b = binned.select(*VENUE, "bucket", F.col("seq").alias("second_seq"),
@@ -88,23 +88,22 @@ def peak_concurrency(sp: DataFrame, chunk_micros: int = DAY_MICROS) -> DataFrame
     chunk starts from the number of spans running into it, so chunks are
     counted independently and only one (peak, instant) per chunk meets the
     others of its venue, through a map-side combined maximum."""
-    # Only chunks where some span starts can raise the count or reach a peak
-    # first; chunks with ends only are left out, and so is everything after a
-    # venue's last start, however long a span runs.
-    starts = sp.select(*VENUE, _bucket(F.col("s"), chunk_micros).alias("chunk")).distinct()
-    last = starts.groupBy(*VENUE).agg(F.max("chunk").alias("_last"))
+    # Counts only fall after the last start, so no peak lies in a chunk past
+    # it: carries stop there, however long a span runs.  (Events there can
+    # only give counts below the peak.)
+    last = sp.agg(F.max("s")).first()[0]
+    last = 0 if last is None else last // chunk_micros
     first = _bucket(F.col("s"), chunk_micros) + 1
-    to = F.least(_bucket(F.col("e"), chunk_micros), F.col("_last"))
+    to = F.least(_bucket(F.col("e"), chunk_micros), F.lit(last))
     # Spark's sequence counts down when start > stop: keep only spans that run
     # into a later chunk.
-    carry = (sp.join(last, VENUE).where(to >= first)
+    carry = (sp.where(to >= first)
              .select(*VENUE, F.explode(F.sequence(first, to)).alias("chunk"))
-             .join(starts, [*VENUE, "chunk"], "left_semi")
              .groupBy(*VENUE, "chunk").agg(F.count(F.lit(1)).alias("base")))
     events = (sp.select(*VENUE, F.col("s").alias("t"), F.lit(1).alias("delta"))
               .unionByName(sp.select(*VENUE, F.col("e").alias("t"), F.lit(-1).alias("delta")))
               .withColumn("chunk", _bucket(F.col("t"), chunk_micros))
-              .join(starts, [*VENUE, "chunk"], "left_semi"))
+              .where(F.col("chunk") <= F.lit(last)))
     w = (Window.partitionBy(*VENUE, "chunk").orderBy("t", "delta")
          .rowsBetween(Window.unboundedPreceding, 0))
     counted = (events.join(carry, [*VENUE, "chunk"], "left")
