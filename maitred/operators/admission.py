@@ -50,7 +50,6 @@ DAY_MICROS = 86_400 * 1_000_000
 # Chunks of a venue's time line start at 06:00, when venues are closed.
 CHUNK_OFFSET_MICROS = 6 * 3_600 * 1_000_000
 
-# The sweep's input carries no NULLs, so its integers stay int64 in pandas.
 _SWEEP_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("accepted", T.BooleanType(), False),
@@ -70,6 +69,7 @@ def sweep_input(rows: DataFrame) -> DataFrame:
     """Rows laid out for the sweep: hashed on (venue, chunk), so the chunks of
     one venue spread over tasks, and sorted by (start, seq) within a chunk."""
     venue_chunk = ["venue_kind", "venue_id", "chunk"]
+    # No NULLs reach pandas, so the times stay exact int64 there.
     rows = rows.select(*venue_chunk, "seq", "s", F.col("e").isNotNull().alias("blocks"),
                        F.coalesce(F.col("e"), F.col("s")).alias("e"), "fixed")
     return rows.repartition(*venue_chunk).sortWithinPartitions(*venue_chunk, "s", "seq")
