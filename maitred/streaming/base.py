@@ -58,7 +58,9 @@ class MessageStream:
         else:
             log = self.store.read("_messages").unionByName(new)
             tables, appended, extra = self.redo(log)
-        max_seq = state["max_seq"] if lo[1] is None else max(lo[1], state["max_seq"] or lo[1])
+        max_seq = state["max_seq"]
+        if lo[1] is not None:
+            max_seq = lo[1] if max_seq is None else max(lo[1], max_seq)
         label = json.dumps({**state, **extra, "batch_id": batch_id, "max_seq": max_seq})
         self.store.commit({**tables, "_messages": new}, label=label,
                           append=(*appended, "_messages"))
