@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from maitred.functions import venue_id, venue_kind
 from maitred.operators.sweeps import sweep_sorted
 from maitred.schema import LOUNGE_CONFLICT_CODE, TABLE_CONFLICT_CODE
-from maitred.session import work_root
+from maitred.session import materialize, work_root
 
 _log = logging.getLogger(__name__)
 
@@ -226,7 +226,8 @@ def validate_requests(requests: DataFrame, guest: DataFrame, dining_table: DataF
     fk_bad = ((F.col("customer_id").isNotNull() & F.col("_guest_ok").isNull())
               | ((F.col("venue_kind") == "table") & F.col("_table_ok").isNull())
               | ((F.col("venue_kind") == "lounge") & F.col("_lounge_ok").isNull()))
-    r = r.withColumn("rule", F.when(venue_bad, F.lit("venue")).when(fk_bad, F.lit("fk")))
+    r = materialize(r.withColumn("rule", F.when(venue_bad, F.lit("venue"))
+                                 .when(fk_bad, F.lit("fk"))))
     first = (r.where(F.col("rule").isNull()).groupBy("reservation_id")
              .agg(F.min("seq").alias("_first_seq")))
     r = r.join(first, "reservation_id", "left")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from maitred.functions import line_value
 from maitred.operators.keys import number_in_order
 from maitred.schema import WIDE_MONEY
+from maitred.session import materialize
 from maitred.sources import messages
 
 
@@ -47,8 +48,9 @@ def ingest_orders(batch: DataFrame, tab: DataFrame, staff: DataFrame, next_value
     checked = orders.join(tabs, "tab_id", "left").join(staff_ids, "employee_id", "left")
     fk_bad = (F.col("_tab_ok").isNull()
               | (F.col("employee_id").isNotNull() & F.col("_staff_ok").isNull()))
-    checked = checked.withColumn(
-        "rule", F.when(F.col("tab_id").isNull(), F.lit("not_null")).when(fk_bad, F.lit("fk")))
+    # Computed once: both the first-wins pick and the join back read it.
+    checked = materialize(checked.withColumn(
+        "rule", F.when(F.col("tab_id").isNull(), F.lit("not_null")).when(fk_bad, F.lit("fk"))))
     first = (checked.where(F.col("rule").isNull()).groupBy("order_id")
              .agg(F.min("seq").alias("_first_seq")))
     checked = checked.join(first, "order_id", "left")
@@ -93,9 +95,9 @@ def check_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame,
         .dropDuplicates(["product_id"])
     checked = lines.join(orders, "order_id", "left").join(menu, "product_id", "left")
     fk_bad = F.col("_order_ok").isNull() | F.col("_product_ok").isNull()
-    checked = checked.withColumn(
+    checked = materialize(checked.withColumn(
         "rule", F.when(F.col("quantity").isNull(), F.lit("not_null"))
-        .when(fk_bad, F.lit("fk")))
+        .when(fk_bad, F.lit("fk"))))
     key = ["order_id", "product_id"]
     first = (checked.where(F.col("rule").isNull()).groupBy(*key)
              .agg(F.min("seq").alias("_first_seq")))

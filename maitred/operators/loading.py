@@ -23,6 +23,7 @@ from maitred.functions import char_len, person_id_ok
 from maitred.operators.checks import first_rule, key_text
 from maitred.schema import (DATABASE_TABLES, LENGTH_BOUNDS, MESSAGE_TABLES, NOT_NULL,
                             PRIMARY_KEYS, REFERENCES, VENUE_TABLES)
+from maitred.session import materialize
 from maitred.sources import blanks_to_null, messages
 
 
@@ -59,7 +60,8 @@ def validate_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame]) ->
         fk.append(F.col(ref.column).isNotNull() & F.col(flag).isNull())
     if fk:
         rules.append(("fk", _any(fk)))
-    df = df.withColumn("rule", first_rule(rules) if rules else F.lit(None).cast("string"))
+    df = materialize(df.withColumn("rule", first_rule(rules) if rules
+                                   else F.lit(None).cast("string")))
     key = PRIMARY_KEYS[name]
     key_null = _any([F.col(c).isNull() for c in key])
     passing = df.where(F.col("rule").isNull() & ~key_null)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects.  Times in the data carry no zone, so the session
 # zone is pinned to UTC: formatting a zoneless timestamp must not shift it.
@@ -63,6 +63,13 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder: its rows are
+    computed once, and later reads start from them, not from its lineage."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a writing job."""
     return f"{work_root(spark)}/maitred/{name}/{uuid.uuid4().hex}"
