@@ -6,9 +6,10 @@ linked, and clusters are the connected components of these links.
 
 Components are found by label propagation on the person-key graph: every
 person starts with its own id as label; each round, every key takes the
-smallest label of its persons and every person the smallest label of its
-keys.  Rounds repeat until no label changes; each round is a pair of
-grouped minimums and joins, checkpointed to cut its lineage.  A key shared
+smallest label of its persons, every person the smallest label of its keys,
+and then the label of its label (a shortcut that halves long chains).
+Rounds repeat until no label changes; each round is a few grouped minimums
+and joins, checkpointed to cut its lineage.  A key shared
 by very many persons is reduced by map-side combined minimums, never
 collected, and no pairs of persons are formed.
 """
@@ -42,7 +43,13 @@ def match_keys(person: DataFrame) -> DataFrame:
 
 def connected_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(person_id, label): the smallest person_id of each connected component
-    of the person-key graph, for persons with at least one key."""
+    of the person-key graph, for persons with at least one key.
+
+    Each round spreads the smallest label over shared keys and then lets every
+    person take the label of its label (a shortcut along the chain of labels,
+    which always stay inside the component), so long chains of linked persons
+    settle in a number of rounds that grows with the logarithm of their
+    length, not with the length itself."""
     work_root(edges.sparkSession)
     labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id"))
     labels = labels.checkpoint()
@@ -51,9 +58,16 @@ def connected_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                       .groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (edges.join(key_labels, "key")
                     .groupBy("person_id").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "person_id", "left")
-                   .select("person_id", F.least(F.col("label"), F.col("proposed")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
+        spread = (labels.join(proposed, "person_id", "left")
+                  .select("person_id", "label",
+                          F.least(F.col("label"), F.col("proposed")).alias("new")))
+        hops = spread.select(F.col("person_id").alias("new"), F.col("new").alias("hop"))
+        updated = (spread.join(hops, "new", "left")
+                   .select("person_id",
+                           F.least(F.col("new"), F.coalesce(F.col("hop"), F.col("new")))
+                           .alias("new_label"), "label")
+                   .select("person_id", F.col("new_label").alias("label"),
+                           (F.col("new_label") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count() > 0
         labels = updated.select("person_id", "label")

@@ -77,3 +77,22 @@ def test_outcome_messages(spark):
            for r in people.outcome_messages(done["outcomes"]).collect()}
     assert log == {("person", "inserted"): "Person 666666/6666 was registered",
                    ("guest", "inserted"): "Guest 666666/6666 was registered"}
+
+
+def test_identity_chain_settles_quickly(spark):
+    from maitred.operators import identity
+
+    # A made-up chain of 200 persons: each shares an e-mail with the next one
+    # on even steps and a phone number on odd steps.
+    n = 200
+    rows = []
+    for i in range(n):
+        email = f"p{i // 2 * 2}@example.com" if i % 2 == 0 else f"p{(i - 1)}@example.com"
+        tel = f"+420 600 {((i + 1) // 2):06d}"
+        rows.append((f"{100000 + i:06d}/0000", None, tel, email))
+    person = spark.createDataFrame(rows, "person_id string, name string, tel string, "
+                                         "email string")
+    out = identity.identity_clusters(person).collect()
+    assert len(out) == n
+    assert {r.cluster_id for r in out} == {"100000/0000"}
+    assert {r.cluster_size for r in out} == {n}
