@@ -78,6 +78,18 @@ class TableStore:
         last_full = max((i for i, e in enumerate(entries) if e.mode == "replace"), default=0)
         return self.spark.read.parquet(*[e.path for e in entries[last_full:]])
 
+    def parts(self, name: str) -> int:
+        """How many folders the current state of ``name`` is read from."""
+        entries = [r for r in self._entries() if r.table_name == name]
+        full = max((i for i, e in enumerate(entries) if e.mode == "replace"), default=0)
+        return len(entries) - full
+
+    def compact(self, name: str, label: str | None = None) -> int:
+        """Rewrite the current state of ``name`` as one new full version, so
+        later reads list one folder instead of many appended parts.  The old
+        folders stay in place."""
+        return self.commit({name: self.read(name)}, label=label)
+
     def adopt(self, paths: dict[str, str], label: str | None = None) -> int:
         """Make existing tables (folders or files that are never changed) the
         starting version of tables in this store, without copying them."""

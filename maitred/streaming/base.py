@@ -25,8 +25,9 @@ class MessageStream:
     def __init__(self, spark: SparkSession, store_root: str,
                  decide: Callable[[DataFrame, TableStore, dict], tuple[dict, tuple, dict]],
                  redo: Callable[[DataFrame], tuple[dict, tuple, dict]],
-                 initial_state: dict):
+                 initial_state: dict, compact_after: int = 64):
         self.spark = spark
+        self.compact_after = compact_after
         self.store = TableStore(spark, store_root)
         self.decide = decide
         self.redo = redo
@@ -64,6 +65,10 @@ class MessageStream:
         label = json.dumps({**state, **extra, "batch_id": batch_id, "max_seq": max_seq})
         self.store.commit({**tables, "_messages": new}, label=label,
                           append=(*appended, "_messages"))
+        # Tables grown by many appended parts are rewritten as one version.
+        for name in (*appended, "_messages"):
+            if self.store.parts(name) > self.compact_after:
+                self.store.compact(name, label=label)
 
     def start(self, source: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:

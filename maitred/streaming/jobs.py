@@ -20,7 +20,8 @@ from maitred.streaming.base import MessageStream
 
 # -- orders -------------------------------------------------------------
 def order_ingest_stream(spark: SparkSession, store_root: str, tab: DataFrame,
-                        staff: DataFrame, next_value: int = 1) -> MessageStream:
+                        staff: DataFrame, next_value: int = 1,
+                        compact_after: int = 64) -> MessageStream:
     """Number and validate orders as they arrive; the id counter and the
     accepted ids are carried across micro-batches in the store."""
 
@@ -39,7 +40,8 @@ def order_ingest_stream(spark: SparkSession, store_root: str, tab: DataFrame,
         decided, after = ingest.ingest_orders(log, tab, staff, next_value, None)
         return tables(decided), (), {"next_value": after}
 
-    return MessageStream(spark, store_root, decide, redo, {"next_value": next_value})
+    return MessageStream(spark, store_root, decide, redo, {"next_value": next_value},
+                         compact_after)
 
 
 def order_ingest_results(spark: SparkSession, store_root: str) -> DataFrame:
@@ -48,7 +50,8 @@ def order_ingest_results(spark: SparkSession, store_root: str) -> DataFrame:
 
 # -- order lines --------------------------------------------------------
 def order_lines_stream(spark: SparkSession, store_root: str, tab_order: DataFrame,
-                       product: DataFrame, tab: DataFrame) -> MessageStream:
+                       product: DataFrame, tab: DataFrame,
+                       compact_after: int = 64) -> MessageStream:
     """Keep tab running totals current while order lines arrive; accepted
     lines and the tab table are carried across micro-batches."""
 
@@ -68,7 +71,7 @@ def order_lines_stream(spark: SparkSession, store_root: str, tab_order: DataFram
         out = ingest.apply_lines(log, tab_order, product, ingest.starting_tabs(tab))
         return commit_tables(out), (), {}
 
-    return MessageStream(spark, store_root, decide, redo, {})
+    return MessageStream(spark, store_root, decide, redo, {}, compact_after)
 
 
 def order_lines_results(spark: SparkSession, store_root: str,
@@ -85,7 +88,8 @@ def order_lines_results(spark: SparkSession, store_root: str,
 
 # -- bookings -----------------------------------------------------------
 def booking_admission_stream(spark: SparkSession, store_root: str, guest: DataFrame,
-                             dining_table: DataFrame, lounge: DataFrame) -> MessageStream:
+                             dining_table: DataFrame, lounge: DataFrame,
+                             compact_after: int = 64) -> MessageStream:
     """Admit or reject booking requests as they arrive.  Admitted bookings
     block later requests in any later micro-batch; the ids of requests that
     passed validation are kept for the pk rule."""
@@ -115,7 +119,7 @@ def booking_admission_stream(spark: SparkSession, store_root: str, guest: DataFr
         decided = admission.admit_requests(messages(log), guest, dining_table, lounge)
         return tables(decided), (), {}
 
-    return MessageStream(spark, store_root, decide, redo, {})
+    return MessageStream(spark, store_root, decide, redo, {}, compact_after)
 
 
 def booking_admission_results(spark: SparkSession, store_root: str) -> DataFrame:
@@ -124,7 +128,8 @@ def booking_admission_results(spark: SparkSession, store_root: str) -> DataFrame
 
 # -- sign-ups -----------------------------------------------------------
 def registration_stream(spark: SparkSession, store_root: str, person: DataFrame,
-                        staff: DataFrame, guest: DataFrame) -> MessageStream:
+                        staff: DataFrame, guest: DataFrame,
+                        compact_after: int = 64) -> MessageStream:
     """Process sign-up requests as they arrive; inserted persons and roles are
     written per micro-batch and make later requests for them 'skipped'."""
 
@@ -145,7 +150,7 @@ def registration_stream(spark: SparkSession, store_root: str, person: DataFrame,
     def redo(log):
         return tables(people.register(log, person, staff, guest)), (), {}
 
-    return MessageStream(spark, store_root, decide, redo, {})
+    return MessageStream(spark, store_root, decide, redo, {}, compact_after)
 
 
 def registration_results(spark: SparkSession, store_root: str) -> DataFrame:

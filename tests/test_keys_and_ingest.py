@@ -110,3 +110,15 @@ def test_purge_twice_equals_once(spark, data_dir, store_dir):
     assert store.read("tab_order").count() == orders_after
     settled = spark.read.parquet(f"{root}/settlement.parquet").select("tab_id")
     assert store.read("tab_order").join(settled, "tab_id", "left_semi").count() == 0
+
+
+def test_store_compaction_keeps_the_state(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "compact"))
+    for k in range(4):
+        store.commit({"t": spark.createDataFrame([(k,)], "n int")}, label=f"part {k}",
+                     append=("t",))
+    assert store.parts("t") == 4
+    store.compact("t", label="part 3")
+    assert store.parts("t") == 1
+    assert sorted(r.n for r in store.read("t").collect()) == [0, 1, 2, 3]
+    assert TableStore(spark, str(tmp_path / "compact")).latest("t") == (5, "part 3")
