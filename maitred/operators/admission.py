@@ -152,13 +152,13 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
     first_rows = own_rows if fixed_halo is None else own_rows.unionByName(fixed_halo)
     decisions = _sweep(first_rows).checkpoint()
     rounds = 1
-    if crossers.limit(1).count() > 0:
+    if not crossers.isEmpty():
         target_rows = own_rows.join(targets, [*venue, "chunk"], "left_semi")
         final = decisions.join(target_rows.select("seq"), "seq", "left_anti")
         if fixed_halo is not None:
             target_rows = target_rows.unionByName(
                 fixed_halo.join(targets, [*venue, "chunk"], "left_semi"))
-        settled_early = movable.limit(1).count() == 0
+        settled_early = movable.isEmpty()
         accepted = crossers.join(decisions.where("accepted"), "seq", "left_semi")
         for _ in range(max_rounds):
             rows = target_rows.unionByName(crosser_halo.join(accepted, "seq", "left_semi"))
@@ -185,8 +185,8 @@ def decide(candidates: DataFrame, fixed: DataFrame | None = None,
 
 def _sym_diff_any(a: DataFrame, b: DataFrame) -> bool:
     """True when the two single-column (seq) frames hold different seqs."""
-    return (a.join(b, "seq", "left_anti").limit(1).count() > 0
-            or b.join(a, "seq", "left_anti").limit(1).count() > 0)
+    return (not a.join(b, "seq", "left_anti").isEmpty()
+            or not b.join(a, "seq", "left_anti").isEmpty())
 
 
 def with_venue(df: DataFrame) -> DataFrame:

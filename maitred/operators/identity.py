@@ -69,7 +69,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                    .select("person_id", F.col("new_label").alias("label"),
                            (F.col("new_label") < F.col("label")).alias("_changed"))
                    .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
+        changed = not updated.where(F.col("_changed")).isEmpty()
         labels = updated.select("person_id", "label")
         if not changed:
             return labels

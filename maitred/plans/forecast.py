@@ -43,7 +43,7 @@ def forecast_daily_covers(spark: SparkSession, root: str, horizon_days: int = 14
     if origin is None:
         return history.select(*keys, F.lit(0.0).alias("forecast_covers"),
                               F.lit(0.0).alias("forecast_orders"),
-                              F.lit(weeks).alias("basis_weeks")).limit(0)
+                              F.lit(weeks).alias("basis_weeks")).where(F.lit(False))
     start = origin - dt.timedelta(days=7 * weeks - 1)
     recent = (history.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(origin)))
               .groupBy("venue_kind", "venue_id", F.dayofweek("day").alias("weekday"))

@@ -132,7 +132,7 @@ def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None
             _apply_lines(db, store, batch, f"part {part} of {parts}")
             applied += 1
     if not store.has("tab"):
-        _apply_lines(db, store, db.order_item.limit(0), f"part {parts} of {parts}")
+        _apply_lines(db, store, db.order_item.where(F.lit(False)), f"part {parts} of {parts}")
     return _result(db, store)
 
 
