@@ -40,13 +40,14 @@ def order_messages(tab_order: DataFrame, *columns: str) -> DataFrame:
     return messages(tab_order, *columns).where(F.col("order_id").isNotNull())
 
 
-def valued_orders(tab_order: DataFrame, order_item: DataFrame,
-                  product: DataFrame) -> DataFrame:
-    """Each order message joined to the lines of its order id.
+def valued_orders(tab_order: DataFrame, order_item: DataFrame, product: DataFrame,
+                  columns: tuple[str, ...] = ("tab_id",)) -> DataFrame:
+    """Each order message (with the given columns) joined to the lines of its
+    order id.  Only the named columns are read and de-duplicated.
 
     If two orders share an id, the lines count for each of them."""
-    orders = order_messages(tab_order).select(
-        F.col("seq").alias("order_seq"), "order_id", "date_time", "tab_id", "employee_id")
+    orders = (order_messages(tab_order, "order_id", *columns)
+              .withColumnRenamed("seq", "order_seq"))
     return orders.join(order_values(order_item, product), "order_id")
 
 
@@ -68,7 +69,7 @@ def venue_orders(tab_order: DataFrame, order_item: DataFrame, product: DataFrame
                          venue_kind(F.col("table_id"), F.col("lounge_id")).alias("venue_kind"),
                          venue_id(F.col("table_id"), F.col("lounge_id")).alias("venue_id"))
               .where(F.col("venue_kind").isNotNull()))
-    return (valued_orders(tab_order, order_item, product)
+    return (valued_orders(tab_order, order_item, product, ("tab_id", "date_time"))
             .where(F.col("date_time").isNotNull())
             .join(venues, "tab_id"))
 
