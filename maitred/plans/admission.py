@@ -55,12 +55,24 @@ def admit_booking_batch(spark: SparkSession, root: str,
 
     Accepted bookings are appended to the stored reservation table and rejected
     requests go to a quarantine with their rule and error code, in one commit
-    to the booking store (a fresh one unless ``store_root`` is given).
-    Returns one row per message: seq, reservation_id, status, rule, error_code.
+    to the booking store (a fresh one unless ``store_root`` is given).  A store
+    that already holds bookings is continued: they block later requests, and
+    requests decided before are skipped, so a repeated batch adds nothing.
+    Returns one row per new message: seq, reservation_id, status, rule, error_code.
     """
     db = open_db(spark, root)
-    decided = booking_decisions(db).checkpoint()
     store = TableStore(spark, store_root or run_folder(spark, "admit_booking_batch"))
+    requests, fixed, passed = messages(db.reservation), None, None
+    if store.has("reservation"):
+        stored, refused = store.read("reservation"), store.read("reservation_quarantine")
+        requests = requests.join(stored.select("seq").union(refused.select("seq")), "seq",
+                                 "left_anti")
+        fixed = admission.with_venue(stored)
+        # The ids of valid requests stay taken, also if a conflict turned them away.
+        passed = (stored.select("reservation_id").union(
+            refused.where(~F.col("rule").isin("venue", "fk")).select("reservation_id")))
+    decided = admission.admit_requests(requests, db.guest, db.dining_table, db.lounge, fixed,
+                                       passed).checkpoint()
     columns = ["seq", "reservation_id", "date_time", "number_of_persons", "duration",
                "customer_id", "table_id", "lounge_id"]
     store.commit({

@@ -36,12 +36,20 @@ def ingest_orders(spark: SparkSession, root: str, next_value: int = 1,
     """Number orders that arrive without id, validate them and append the valid
     ones to the stored orders; rejected ones go to a quarantine with their rule.
 
-    Returns one row per message: seq, order_id, status, rule, next_value_after.
+    A store that already holds orders is continued: its counter goes on where it
+    stopped, and messages applied before are skipped, so a repeated batch adds
+    nothing.  Returns one row per new message: seq, order_id, status, rule,
+    next_value_after.
     """
     db = open_db(spark, root)
     store = _store(spark, "ingest_orders", store_root)
-    stored = store.read("orders").select("order_id") if store.has("orders") else None
-    decided, after = ingest.ingest_orders(db.tab_order, db.tab, db.staff, next_value, stored)
+    batch, stored = db.tab_order, None
+    latest = store.latest("orders")
+    if latest is not None:
+        next_value = int(latest[1].removeprefix("next_value="))
+        stored = store.read("orders").select("order_id")
+        batch = _not_applied(store, batch, "orders")
+    decided, after = ingest.ingest_orders(batch, db.tab, db.staff, next_value, stored)
     decided = decided.checkpoint()
     columns = ["seq", "order_id", "date_time", "tab_id", "employee_id"]
     store.commit({"orders": decided.where(F.col("status") == "accepted").select(*columns),
@@ -52,15 +60,19 @@ def ingest_orders(spark: SparkSession, root: str, next_value: int = 1,
                           F.lit(after).cast("bigint").alias("next_value_after"))
 
 
+def _not_applied(store: TableStore, batch: DataFrame, name: str) -> DataFrame:
+    """The messages that neither ``name`` nor its quarantine holds."""
+    seen = (store.read(name).select("seq")
+            .unionByName(store.read(f"{name}_quarantine").select("seq"))
+            .join(batch.select("seq").distinct(), "seq", "left_semi"))
+    return batch.join(seen, "seq", "left_anti")
+
+
 def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> dict:
     """Validate one batch of lines against a store and commit the outcome."""
     if store.has("tab"):
         stored_lines, tab = store.read("order_item"), store.read("tab")
-        # Messages already applied (accepted or rejected) are not applied again.
-        seen = (stored_lines.select("seq")
-                .unionByName(store.read("order_item_quarantine").select("seq"))
-                .join(batch.select("seq").distinct(), "seq", "left_semi"))
-        batch = batch.join(seen, "seq", "left_anti")
+        batch = _not_applied(store, batch, "order_item")
     else:
         stored_lines, tab = None, ingest.starting_tabs(db.tab)
     out = ingest.apply_lines(batch, db.tab_order, db.product, tab, stored_lines)
@@ -109,30 +121,26 @@ def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None
     last committed part of an earlier, interrupted run on the same store.
 
     Parts are consecutive ``seq`` ranges; each commit holds the part's lines,
-    its quarantine and the new tab table, together with the part number, so a
-    stop loses at most the part in progress and a restart never applies a part
-    twice.  ``max_parts`` limits the parts applied by this call (a run that
+    its quarantine and the new tab table, together with the last ``seq`` applied.
+    A stop loses at most the part in progress, and a restart goes on after that
+    ``seq``, whatever number of parts it is given.  ``max_parts`` limits the parts applied by this call (a run that
     stops early).  Returns the tab table with the lines accepted so far.
     """
     db = open_db(spark, root)
     store = _store(spark, "restart_order_ingest", store_root)
-    done = 0
+    lines = db.order_item
     latest = store.latest("tab")
-    if latest is not None and latest[1] and latest[1].startswith("part "):
-        done = int(latest[1].split()[1])
-    bounds = db.order_item.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    applied = 0
+    if latest is not None and latest[1] and latest[1].startswith("through "):
+        lines = lines.where(F.col("seq") > int(latest[1].removeprefix("through ")))
+    bounds = lines.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if bounds.lo is not None:
         width = (bounds.hi - bounds.lo) // parts + 1
-        for part in range(done + 1, parts + 1):
-            if max_parts is not None and applied >= max_parts:
-                break
-            lo = bounds.lo + (part - 1) * width
-            batch = db.order_item.where((F.col("seq") >= lo) & (F.col("seq") < lo + width))
-            _apply_lines(db, store, batch, f"part {part} of {parts}")
-            applied += 1
-    if not store.has("tab"):
-        _apply_lines(db, store, db.order_item.where(F.lit(False)), f"part {parts} of {parts}")
+        for part in range(parts if max_parts is None else min(parts, max_parts)):
+            lo = bounds.lo + part * width
+            batch = lines.where((F.col("seq") >= lo) & (F.col("seq") < lo + width))
+            _apply_lines(db, store, batch, f"through {lo + width - 1}")
+    elif latest is None:
+        _apply_lines(db, store, lines, "no lines")
     return _result(db, store)
 
 

@@ -15,6 +15,10 @@ from maitred.sources import TableStore, messages
 class MessageStream:
     """Applies a batch operator to a stream of ``seq``-numbered messages.
 
+    Messages are told apart by ``seq`` alone, so a repeated micro-batch changes
+    nothing, and a stream restarted with a new checkpoint (whose batch numbers
+    start again) goes on from the same store.
+
     ``decide(new_messages, store, state)`` returns the tables to commit for
     messages that all come after those already decided; ``redo(all_messages)``
     returns the tables for the whole message log at once, used when a
@@ -41,8 +45,6 @@ class MessageStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state()
-        if batch_id <= state["batch_id"]:
-            return  # already committed before a restart
         new = messages(batch)
         if self.store.has("_messages"):
             # Copies of messages seen in earlier micro-batches: the semi join
@@ -52,6 +54,8 @@ class MessageStream:
             new = new.join(seen, "seq", "left_anti")
         new = new.checkpoint()
         lo = new.agg(F.min("seq"), F.max("seq")).first()
+        if lo[0] is None and state["batch_id"] >= 0:
+            return  # nothing new: a batch repeated after a restart, or only copies
         if lo[0] is None:
             tables, appended, extra = {}, (), {}
         elif state["max_seq"] is None or lo[0] > state["max_seq"]:
