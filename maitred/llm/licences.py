@@ -54,6 +54,8 @@ SAMPLE_PARAGRAPHS = 4000
 GRAM_SIZES = (1, 2, 3)
 COMMON_SHARE = 0.02
 MIN_SIMILARITY = 0.6
+#: A paragraph with a smaller share of every notice is no licence statement.
+LEAST_SIMILARITY = 0.4
 
 
 def line_grams(texts: Texts, lines: Lines, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -157,16 +159,19 @@ def licences_found(column: pa.Array, model: NoticeModel) -> list[tuple[int, int,
         return []
     chance = model.chances(place, term, lines.n_words[touched])
     best, first = chance.argmax(axis=1), np.searchsorted(lines.row, lines.row)
+    known = {f: [word_pairs(n) for n in notices] for f, notices in NOTICES.items()}
     found = []
     for k in np.flatnonzero(best):
         at = touched[k]
         text = texts.bytes[lines.start[at]:lines.end[at]].tobytes().decode(errors="replace")
         family, pairs = CLASSES[best[k]], word_pairs(text)
-        alike = max(len(pairs & n) / len(n) for n in map(word_pairs, NOTICES[family]))
-        if alike < MIN_SIMILARITY:
+        alike = {f: max(len(pairs & n) / len(n) for n in own) for f, own in known.items()}
+        if max(alike.values()) < LEAST_SIMILARITY:
+            continue
+        if alike[family] < MIN_SIMILARITY:
             family = "unknown"
         found.append((int(lines.row[at]), int(at - first[at]), family, float(chance[k, best[k]]),
-                      alike))
+                      alike[family]))
     return found
 
 
