@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitred.session import work_root
+from maitred.session import materialize, work_root
 
 
 def email_key(email: Column) -> Column:
@@ -33,6 +33,13 @@ def phone_key(tel: Column) -> Column:
                   F.concat(F.lit("t:"), F.substring(digits, -9, 9)))
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows of (person_id, key) whose key links at least two persons."""
+    links = (keys.groupBy("key").agg(F.min("person_id").alias("_low"), F.max("person_id").alias("_high"))
+             .where("_low < _high").select("key"))
+    return keys.join(links, "key", "left_semi").select("person_id", "key")
+
+
 def match_keys(person: DataFrame) -> DataFrame:
     """(person_id, key) for every match key of every person."""
     keys = person.select("person_id", F.array(email_key(F.col("email")),
@@ -79,7 +86,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def identity_clusters(person: DataFrame) -> DataFrame:
     """person_id, cluster_id (smallest person_id of the cluster), cluster_size,
     for persons in clusters of two or more."""
-    labels = connected_labels(match_keys(person))
+    labels = connected_labels(materialize(shared_keys(match_keys(person))))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
             .select("person_id", F.col("label").alias("cluster_id"),

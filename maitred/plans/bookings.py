@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitred.functions import format_minutes, venue_id, venue_kind
-from maitred.plans.common import open_db
+from maitred.plans.common import join_spread, open_db
 from maitred.sources import messages
 
 
@@ -16,8 +16,8 @@ def reservation_schedule(spark: SparkSession, root: str) -> DataFrame:
     guests = db.guest.select("person_id").join(db.person.select("person_id", "name"),
                                                "person_id")
     requests = db.reservation.where(F.col("customer_id").isNotNull())
-    named = (requests.join(guests.withColumnRenamed("person_id", "customer_id"), "customer_id")
-             .distinct())
+    named = join_spread(requests, guests.withColumnRenamed("person_id", "customer_id"),
+                        "customer_id")
     return (named.orderBy(F.col("date_time").asc_nulls_last())
             .select("reservation_id", format_minutes(F.col("date_time")).alias("reserved_for"),
                     "number_of_persons", "duration", F.col("name").alias("customer_name"),
@@ -39,15 +39,16 @@ def reserved_tables(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("table_id").alias("reserved_tables")))
 
 
-def approx_distinct_guests_per_venue(spark: SparkSession, root: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct guests per venue (HyperLogLog++)."""
+def approx_distinct_guests_per_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct guests per venue.
+
+    A venue has few guests, so its distinct (venue, guest) pairs are smaller than a
+    sketch of them; they are counted exactly, in two rounds."""
     db = open_db(spark, root)
     # Copies of a message cannot change a distinct count: no de-duplication.
     requests = db.reservation.where(F.col("customer_id").isNotNull())
-    kind = venue_kind(F.col("table_id"), F.col("lounge_id"))
-    vid = venue_id(F.col("table_id"), F.col("lounge_id"))
-    return (requests.where(kind.isNotNull())
-            .groupBy(kind.alias("venue_kind"), vid.alias("venue_id"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double")
-                 .alias("distinct_guests")))
+    pairs = requests.select(venue_kind(F.col("table_id"), F.col("lounge_id")).alias("venue_kind"),
+                            venue_id(F.col("table_id"), F.col("lounge_id")).alias("venue_id"),
+                            "customer_id").where(F.col("venue_kind").isNotNull()).distinct()
+    return (pairs.groupBy("venue_kind", "venue_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_guests")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitred.functions import format_seconds
-from maitred.plans.common import open_db
+from maitred.plans.common import join_spread, open_db
 
 
 def employee_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def order_log(spark: SparkSession, root: str) -> DataFrame:
     db = open_db(spark, root)
     orders = db.tab_order.where(F.col("employee_id").isNotNull())
     orders = orders.select("seq", "employee_id", "date_time", "order_id")
-    named = orders.join(_staff_names(db), "employee_id").distinct()
+    named = join_spread(orders, _staff_names(db), "employee_id")
     return (named.orderBy(F.col("date_time").desc_nulls_first())
             .select(format_seconds(F.col("date_time")).alias("time_ordered"), "name",
                     "order_id"))
@@ -64,5 +64,5 @@ def staff_orders_on_day(spark: SparkSession, root: str,
     hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
     orders = db.tab_order.where((ts >= lo) & (ts <= hi))
     orders = orders.select("seq", "employee_id")
-    named = orders.join(_staff_names(db), "employee_id").distinct()
+    named = join_spread(orders, _staff_names(db), "employee_id")
     return named.groupBy("name").agg(F.count(F.lit(1)).cast("bigint").alias("orders_created"))

@@ -58,3 +58,24 @@ def test_clustered_lines_keep_one_product_together(spark, root):
     assert files >= 8 and holding <= 2
     raw = spark.read.parquet(f"{root}/order_item.parquet")
     assert normalized(spark_rows(out)) == normalized(spark_rows(raw.select(*out.columns)))
+
+
+def test_a_hot_employee_spreads_over_tasks(spark):
+    from maitred.plans.common import join_spread
+
+    # Made-up messages: one account holds most of them, and every message arrives twice.
+    messages = (spark.range(4000).union(spark.range(4000))
+                .select(F.col("id").alias("seq"),
+                        F.when(F.col("id") % 10 > 0, "kiosk").otherwise("other").alias("who")))
+    names = spark.createDataFrame([("kiosk", "K"), ("other", "O")], "who string, name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_spread(messages, names, "who")
+        sizes = [r["count"] for r in joined.where("who = 'kiosk'")
+                 .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 3600 and max(sizes) < 1800
