@@ -9,10 +9,11 @@ a similarity of 0.8 share one with a probability over 0.9997.  Candidates whose
 signatures are not too far apart are confirmed on the full shingle sets.
 
 No group is expanded into pairs.  Equal sets collapse into one class first.
-Within a key's group, each class is compared with the smallest one only; after
-linking, the groups that still hold several components get the missing
-comparisons, of the classes outside the group's largest component with the
-rest, so no link between different components is lost.
+Within a key's group, each class is compared with the smallest one only.  Classes
+that reach each other over shared keys are a family; where a family still holds
+several components, the classes outside its largest one are compared with all of
+it.  That is done on whole shingle sets in blocks of bounded size, one task for each
+pair of blocks, so a large family is spread over tasks and only links leave them.
 
 Documents without words are linked with nothing.  Rows without a doc_id are kept
 and linked with nothing.  Rows that share a doc_id are one document.
@@ -33,6 +34,8 @@ CHUNKS, PLACES = 8, 6
 #: Pairs whose signatures differ in more places are no candidates.  At a
 #: similarity of 0.8, 10 places differ on average and 28 are over six deviations away.
 MAX_DISTANCE = 28
+#: Blocks of a family hold about this many shingles; a document counts as ROW_WEIGHT more.
+BLOCK_WEIGHT, ROW_WEIGHT = 1 << 16, 128
 _FACTORS = mixed(np.arange(1, CHUNKS * PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -141,6 +144,92 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         work, "a bigint, b bigint")
 
 
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id and the sorted codes of the document's distinct shingles."""
+
+    def work(part: pa.RecordBatch) -> pa.RecordBatch:
+        values, bounds = shingles(Texts(part.column("text"), LOWER), size)
+        sets = [np.unique(values[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
+        return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())],
+                                          ["doc_id", "codes"])
+
+    return map_texts(narrow(docs), work, "doc_id bigint, codes binary")
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The sizes of the intersections of each set in ``left`` with each in ``right``."""
+    counts = np.zeros((len(left), len(right)), np.float32)
+    sides = [(np.concatenate(s), np.repeat(np.arange(len(s)), [len(x) for x in s]))
+             for s in (left, right)]
+    both = np.intersect1d(sides[0][0], sides[1][0])
+    for first in range(0, len(both), 4096):
+        codes, marks = both[first:first + 4096], []
+        for (values, rows), n in zip(sides, counts.shape):
+            place = np.minimum(np.searchsorted(codes, values), len(codes) - 1)
+            known = codes[place] == values
+            marks.append(np.zeros((n, len(codes)), np.float32))
+            marks[-1][rows[known], place[known]] = 1
+        counts += marks[0] @ marks[1].T
+    return counts
+
+
+def family_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components of one family.
+
+    ``members`` has family, part (the component so far), doc_id, n_shingles and codes.
+    A document of the family's largest component is never compared with its like."""
+    parts = members.groupBy("family", "part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("n_shingles") + ROW_WEIGHT).alias("weight"))
+    blocks = lambda weight: F.ceil(weight / BLOCK_WEIGHT).cast("int")
+    families = parts.groupBy("family").agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"),
+        blocks(F.sum("weight")).alias("all_blocks"),
+        blocks(F.sum("weight") - F.max_by("weight", F.struct("n", "part"))).alias("few_blocks"))
+    placed = members.join(families, "family")
+    block = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    columns = [F.col(c).alias(c) for c in ("family", "part", "doc_id", "codes")]
+    few = (placed.where("part <> largest").withColumn("i", block("few_blocks"))
+           .select(*columns, "i", every("all_blocks").alias("j")))
+    rest = (placed.withColumn("j", block("all_blocks"))
+            .select(*columns, every("few_blocks").alias("i"), "j"))
+
+    def compare(one: pa.Table, two: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.int64)] * 2
+        if one.num_rows and two.num_rows:
+            ids, parts = ([np.asarray(t.column(c)) for t in (one, two)] for c in ("doc_id", "part"))
+            sets = [[np.frombuffer(x, np.uint64) for x in t.column("codes").to_pylist()]
+                    for t in (one, two)]
+            sizes = [np.array([len(x) for x in s]) for s in sets]
+            shared = shared_counts(*sets).astype(np.int64)
+            union = sizes[0][:, None] + sizes[1] - shared
+            x, y = np.nonzero((100 * shared >= percent * union)
+                              & (parts[0][:, None] != parts[1]))
+            # One link from a document to each other component is enough.
+            once = np.unique(np.stack([x, parts[1][y]]), axis=1, return_index=True)[1]
+            found = [ids[0][x[once]], ids[1][y[once]]]
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+    cell = ["family", "i", "j"]
+    return few.groupBy(*cell).cogroup(rest.groupBy(*cell)).applyInArrow(
+        compare, "a bigint, b bigint")
+
+
+def split_families(grouped: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, family, part) for families that hold several components.
+
+    ``grouped`` lists (key, doc_id, a) with a the smallest document of the key's group,
+    and ``found`` the components so far.  The pair of a family of two was tried before."""
+    stars = grouped.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    families = components(stars).withColumnRenamed("component", "family")
+    placed = materialize(families.join(found, "doc_id", "left").select(
+        "doc_id", "family", F.coalesce("component", "doc_id").alias("part")))
+    split = (placed.groupBy("family").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                          F.count(F.lit(1)).alias("n"))
+             .where("low < high and n > 2").select("family"))
+    return placed.join(split, "family")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and
     kept (it is the document's own) for every document."""
@@ -149,7 +238,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     usable = profiles.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*sets).agg(F.min("doc_id").alias("class_id"))
     heads = materialize(usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id",
-                                    "left_semi").select("doc_id", "signature"))
+                                    "left_semi").select("doc_id", "n_shingles", "signature"))
     keys = index_keys(heads)
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
               .where("a < last").drop("last"))
@@ -158,8 +247,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                         .distinct(), heads)
     links = materialize(confirmed(tried, docs, shingle_words, percent))
     found = components(links)
-    more = close_pairs(missing_pairs(grouped, found), heads)
-    later = materialize(confirmed(more, docs, shingle_words, percent))
+    split = materialize(split_families(grouped, found))
+    members = (split.join(heads.select("doc_id", "n_shingles"), "doc_id")
+               .join(shingle_sets(docs.join(split.select(F.col("doc_id").alias("_id")),
+                                            F.col("doc_id").cast("bigint") == F.col("_id"),
+                                            "left_semi"), shingle_words), "doc_id"))
+    later = materialize(family_links(materialize(members), percent))
     if not later.isEmpty():
         found = components(links.union(later))
     classes = (classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
@@ -170,28 +263,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
-def missing_pairs(grouped: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of documents that share a key but no component yet.
-
-    ``grouped`` lists (key, doc_id, a) with a the smallest document of the key's
-    group.  The documents outside the group's largest component are paired with
-    those of other components; documents of one component are never paired."""
-    placed = (grouped.select("key", "doc_id").join(found, "doc_id", "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("part")))
-    mixed_keys = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                  .where("low < high").select("key"))
-    placed = materialize(placed.join(mixed_keys, "key"))
-    largest = (placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("largest")))
-    placed = placed.join(largest, "key")
-    few = placed.where("part <> largest").select("key", F.col("doc_id").alias("x"),
-                                                 F.col("part").alias("x_part"))
-    return (few.join(placed, "key")
-            .where("part <> x_part and (part = largest or part < x_part)")
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-            .distinct())
-
-
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, with all its columns."""
     judged = near_duplicates(docs, shingle_words, percent)
