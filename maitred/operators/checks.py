@@ -55,8 +55,9 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             .where(F.col("_v").isNotNull())
         parent = tables[ref.parent].select(F.col(ref.parent_column).alias("_v")) \
             .where(F.col("_v").isNotNull()).distinct()
-        missing = child.join(parent, "_v", "left_anti")
-        frames.append(missing.groupBy("_v").agg(F.count(F.lit(1)).alias("row_count"))
+        # Counted before the join, so a frequent value is one row in it.
+        counts = child.groupBy("_v").agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(counts.join(parent, "_v", "left_anti")
                       .select(F.lit(ref.name).alias("reference"),
                               F.col("_v").cast("string").alias("missing_value"),
                               F.col("row_count").cast("bigint")))

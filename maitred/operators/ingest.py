@@ -176,6 +176,14 @@ def starting_tabs(tab: DataFrame) -> DataFrame:
                       F.col("total_sum").cast(WIDE_MONEY).alias("total_sum"))
 
 
+def orders_to_purge(tab_order: DataFrame, tab_ids: DataFrame) -> DataFrame:
+    """(tab_id, orders_purged) for each distinct tab id: its order rows, repeated ones
+    counted each.  Orders are counted before the join, so a busy tab is one row in it."""
+    counts = tab_order.groupBy("tab_id").agg(F.count(F.lit(1)).alias("n"))
+    return (tab_ids.select("tab_id").distinct().join(counts, "tab_id", "left")
+            .select("tab_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("orders_purged")))
+
+
 def purge_tabs(tab_order: DataFrame, order_item: DataFrame, tab_ids: DataFrame,
                tab: DataFrame) -> dict[str, DataFrame]:
     """Delete the orders of the given tabs and the lines of those orders.
@@ -187,18 +195,17 @@ def purge_tabs(tab_order: DataFrame, order_item: DataFrame, tab_ids: DataFrame,
     (repeated rows counted each; a line whose order id was deleted from two
     tabs counts for both)."""
     targets = tab_ids.select("tab_id").distinct()
-    doomed = tab_order.join(targets, "tab_id", "left_semi")
-    doomed_ids = (doomed.where(F.col("order_id").isNotNull())
-                  .select("tab_id", "order_id").distinct())
-    order_counts = doomed.groupBy("tab_id").agg(F.count(F.lit(1)).alias("orders_purged"))
-    item_counts = (order_item.select("order_id").join(doomed_ids, "order_id")
-                   .groupBy("tab_id").agg(F.count(F.lit(1)).alias("items_purged")))
+    # Distinct before the join: afterwards it would keep a busy tab in one task.
+    doomed_ids = (tab_order.where(F.col("order_id").isNotNull()).select("tab_id", "order_id")
+                  .distinct().join(targets, "tab_id", "left_semi"))
+    lines = order_item.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    item_counts = (lines.join(doomed_ids, "order_id")
+                   .groupBy("tab_id").agg(F.sum("lines").alias("items_purged")))
     known = tab.select("tab_id").distinct().withColumn("known", F.lit(True))
-    report = (targets.join(known, "tab_id", "left")
-              .join(order_counts, "tab_id", "left").join(item_counts, "tab_id", "left")
+    report = (orders_to_purge(tab_order, targets).join(known, "tab_id", "left")
+              .join(item_counts, "tab_id", "left")
               .select("tab_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-                      F.coalesce(F.col("orders_purged"), F.lit(0)).cast("bigint")
-                      .alias("orders_purged"),
+                      "orders_purged",
                       F.coalesce(F.col("items_purged"), F.lit(0)).cast("bigint")
                       .alias("items_purged")))
     return {

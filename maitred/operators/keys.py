@@ -16,20 +16,26 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from maitred.session import materialize
+
 ROWS_PER_BUCKET = 2_000_000
 
 
+def in_ranges(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bucket``: consecutive ranges of ``order_col`` with about equally many rows,
+    however unevenly its values lie.  The result is materialized, since Spark samples the
+    range limits."""
+    buckets = max(1, math.ceil(df.count() / rows_per_bucket))
+    if buckets == 1:
+        return df.withColumn("_bucket", F.lit(0))
+    return materialize(df.repartitionByRange(buckets, order_col)
+                       .withColumn("_bucket", F.spark_partition_id()))
+
+
 def number_in_order(df: DataFrame, order_col: str = "seq", first: int = 1,
                     out: str = "number", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out`` = first, first + 1, ... in increasing ``order_col`` (unique)."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats.n == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    buckets = max(1, math.ceil(stats.n / rows_per_bucket))
-    width = max(1, math.ceil((stats.hi - stats.lo + 1) / buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(stats.lo))
-                                                / F.lit(width)).cast("long"))
+    bucketed = in_ranges(df, order_col, rows_per_bucket)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running count over buckets is tiny.
     offsets = sizes.select(

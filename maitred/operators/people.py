@@ -100,15 +100,19 @@ def register(signup: DataFrame, person: DataFrame, staff: DataFrame,
 
 
 def outcome_messages(outcomes: DataFrame) -> DataFrame:
-    """The registration outcomes as a readable log: seq, entity ('person',
-    'staff' or 'guest'), key, status and a one-line message."""
-    entity = (F.when(F.col("step") == "person", F.lit("person"))
-              .when(F.col("role") == "employee", F.lit("staff"))
-              .when(F.col("role") == "customer", F.lit("guest"))
-              .otherwise(F.lit("role")))
-    message = F.concat_ws(" ", F.initcap(entity), F.col("person_id"),
-                          F.when(F.col("status") == "inserted", F.lit("was registered"))
-                          .when(F.col("status") == "skipped", F.lit("already exists"))
-                          .otherwise(F.lit("could not be registered")))
-    return outcomes.select("seq", entity.alias("entity"), F.col("person_id").alias("key"),
-                           "status", message.alias("message"))
+    """The registration outcomes in words: entry_id (the request's seq), step, message and,
+    for errors only, the reason."""
+    role, person = (F.coalesce(c, F.lit("")) for c in ("role", "person_id"))
+    known_role = role.isin("employee", "customer")
+    entity = F.when(F.col("step") == "person", "Person").otherwise(F.initcap(role))
+    message = (F.when(F.col("status") == "error", F.concat(F.lit("Error inserting "), role))
+               .when(F.col("status") == "inserted",
+                     F.concat(F.lit("Inserted "), entity, F.lit(": "), person))
+               .otherwise(F.concat(F.lit("Skipped "), entity, F.lit(" (already exists): "),
+                                   person)))
+    reason = (F.when(~known_role, "the role is neither employee nor customer")
+              .when(F.col("step") == "person",
+                    "the id is malformed, or the name, phone or e-mail is too long")
+              .otherwise("the position or loyalty tier is too long"))
+    return outcomes.select(F.col("seq").alias("entry_id"), "step", message.alias("message"),
+                           F.when(F.col("status") == "error", reason).alias("reason"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from maitred.operators import admission, intervals
 from maitred.operators.bills import daily_revenue
+from maitred.operators.keys import number_in_order
 from maitred.plans.common import open_db
 from maitred.schema import LOUNGE_CONFLICT_CODE, TABLE_CONFLICT_CODE
-from maitred.session import run_folder
-from maitred.sources import TableStore, messages
+from maitred.session import materialize, run_folder
+from maitred.sources import TableStore, apply_defaults, messages
+from maitred.sources.tables import DEFAULTS
 
 
 def _single_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -83,6 +85,38 @@ def admit_booking_batch(spark: SparkSession, root: str,
     return decided.select("seq", "reservation_id", "status", "rule", "error_code")
 
 
+def open_booking_tabs(spark: SparkSession, root: str, next_value: int | None = None,
+                      store_root: str | None = None) -> DataFrame:
+    """Open a bill for every admitted booking.
+
+    New tabs are numbered in arrival order of their bookings from ``next_value``, by default
+    after the largest stored tab_id, and appended to the stored tab table with its default
+    total.  A number that a stored tab holds is rejected and skipped.  A store that is
+    continued opens no second tab for a booking.  Returns one row per new booking: seq,
+    tab_id, table_id, lounge_id, total_sum, status."""
+    db = open_db(spark, root)
+    store = TableStore(spark, store_root or run_folder(spark, "open_booking_tabs"))
+    bookings = admitted_bookings(db).select("seq", "table_id", "lounge_id")
+    if store.has("booking_tab"):
+        bookings = bookings.join(store.read("booking_tab").select("seq"), "seq", "left_anti")
+    else:
+        store.adopt({"tab": f"{db.root}/tab.parquet"}, label="initial")
+    stored = store.read("tab").select("tab_id")
+    if next_value is None:
+        next_value = (stored.agg(F.max("tab_id")).first()[0] or 0) + 1
+    numbered = number_in_order(materialize(bookings), "seq", next_value, "tab_id")
+    held = stored.distinct().withColumn("held", F.lit(True))
+    opened = materialize(numbered.join(held, "tab_id", "left").select(
+        "seq", "tab_id", "table_id", "lounge_id",
+        F.lit(DEFAULTS["tab", "total_sum"]).cast("decimal(10,2)").alias("total_sum"),
+        F.when(F.col("held"), "rejected").otherwise("accepted").alias("status")))
+    tabs = apply_defaults(opened.where("status = 'accepted'")
+                          .select("tab_id", "table_id", "lounge_id"), "tab")
+    store.commit({"tab": tabs, "booking_tab": opened}, label="open_booking_tabs",
+                 append=("tab", "booking_tab"))
+    return opened
+
+
 def _admitted_spans(db) -> DataFrame:
     return (admitted_bookings(db).where(F.col("date_time").isNotNull())
             .select("seq", "venue_kind", "venue_id", "date_time", "duration",

@@ -122,10 +122,10 @@ def settled_tab_audit(spark: SparkSession, root: str) -> DataFrame:
     is NULL)."""
     db = open_db(spark, root)
     settled = db.settlement.groupBy("tab_id").agg(F.max("settled_at").alias("settled_at"))
-    orders = (bills.order_messages(db.tab_order, "order_id", "tab_id")
-              .join(settled.select("tab_id"), "tab_id", "left_semi"))
+    orders = bills.order_messages(db.tab_order, "order_id", "tab_id")
+    # Counted before any join on the tab, so a busy tab is one row in it.
     order_counts = orders.groupBy("tab_id").agg(F.count(F.lit(1)).alias("orders"))
-    totals = (orders.join(bills.order_values(db.order_item, db.product), "order_id")
+    totals = (orders.join(settled.select("tab_id"), "tab_id", "left_semi").join(bills.order_values(db.order_item, db.product), "order_id")
               .groupBy("tab_id").agg(F.sum("value").alias("bill_total")))
     tabs = db.tab.select("tab_id", F.lit(True).alias("known"),
                          F.col("total_sum").alias("stored_total"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maitred.operators import ingest
-from maitred.operators.keys import number_in_order
+from maitred.operators.keys import in_ranges, number_in_order
 from maitred.plans.common import open_db
 from maitred.session import run_folder
 from maitred.sources import TableStore, messages
@@ -193,14 +193,7 @@ def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
     one row per range), so no task sees the whole table."""
     db = open_db(spark, root)
     msgs = messages(db.tab_order, "order_id", "date_time").where(F.col("date_time").isNotNull())
-    stats = msgs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if stats.n == 0:
-        return msgs.select("seq", "order_id", "date_time",
-                           F.lit(None).cast("bigint").alias("lateness_seconds"))
-    ranges = max(1, stats.n // 1_000_000 + 1)
-    width = (stats.hi - stats.lo) // ranges + 1
-    ranged = msgs.withColumn("_range", F.floor((F.col("seq") - stats.lo) / width).cast("long"))
+    ranged = in_ranges(msgs, "seq").withColumnRenamed("_bucket", "_range")
     range_max = ranged.groupBy("_range").agg(F.max("date_time").alias("_rmax"))
     carry = range_max.select("_range", F.max("_rmax").over(
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))

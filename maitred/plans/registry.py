@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from maitred.operators import identity, people
+from maitred.operators import identity, ingest, people
 from maitred.plans.common import open_db
 from maitred.session import run_folder
 from maitred.sources import TableStore
@@ -36,3 +37,22 @@ def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Person records linked through shared e-mail or phone, transitively."""
     db = open_db(spark, root)
     return identity.identity_clusters(db.person)
+
+
+def outcome_log(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """What registration and the purge of settled tabs do, in words, one message per step.
+
+    Stores the log as a table and returns it: source ('signup' or 'settlement'), entry_id
+    (the request's seq or the tab), step, message and the reason of an error."""
+    db = open_db(spark, root)
+    outcomes = people.register(db.signup, db.person, db.staff, db.guest)["outcomes"]
+    purged = ingest.orders_to_purge(db.tab_order, db.settlement)
+    log = (people.outcome_messages(outcomes).select(F.lit("signup").alias("source"), "*")
+           .unionByName(purged.select(
+               F.lit("settlement").alias("source"), F.col("tab_id").alias("entry_id"),
+               F.lit("purge").alias("step"),
+               F.concat(F.lit("Number of orders to be removed: "), "orders_purged")
+               .alias("message"), F.lit(None).cast("string").alias("reason"))))
+    store = TableStore(spark, store_root or run_folder(spark, "outcome_log"))
+    store.commit({"outcome_log": log}, label="outcome_log")
+    return store.read("outcome_log")

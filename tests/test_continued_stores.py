@@ -85,3 +85,22 @@ def test_a_stream_goes_on_with_a_new_checkpoint(spark, data_dir, tmp_path, table
     run(str(whole), "parts", "checkpoint-second")
     once, parts = (rows(results(spark, str(tmp_path / x), db)) for x in ("once", "parts"))
     assert parts == once and once
+
+
+def test_every_admitted_booking_gets_one_tab(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    stored = spark.read.parquet(f"{root}/tab.parquet")
+    last = stored.agg(F.max("tab_id")).first()[0]
+    admitted = {r.seq for r in admission.admit_booking_batch(spark, root).collect()
+                if r.status == "accepted"}
+    # The first number is the last stored tab's, so the first booking's tab is rejected.
+    opened = admission.open_booking_tabs(spark, root, last, str(tmp_path / "s")).orderBy("seq")
+    opened = opened.collect()
+    assert {r.seq for r in opened} == admitted
+    assert [r.tab_id for r in opened] == list(range(last, last + len(admitted)))
+    assert [r.status for r in opened] == ["rejected"] + ["accepted"] * (len(admitted) - 1)
+    assert {r.total_sum for r in opened} == {0}
+    assert admission.open_booking_tabs(spark, root, None, str(tmp_path / "s")).isEmpty()
+    tabs = TableStore(spark, str(tmp_path / "s")).read("tab")
+    assert tabs.count() == stored.count() + len(admitted) - 1
+    assert stored.exceptAll(tabs).isEmpty()

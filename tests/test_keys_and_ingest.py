@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from maitred.operators import ingest
-from maitred.operators.keys import number_in_order
+from maitred.operators.keys import in_ranges, number_in_order
 from maitred.plans import ingest as jobs
 from maitred.sources import TableStore
 
@@ -122,3 +122,12 @@ def test_store_compaction_keeps_the_state(spark, tmp_path):
     assert store.parts("t") == 1
     assert sorted(r.n for r in store.read("t").collect()) == [0, 1, 2, 3]
     assert TableStore(spark, str(tmp_path / "compact")).latest("t") == (5, "part 3")
+
+
+def test_one_outlying_number_leaves_the_buckets_even(spark):
+    df = spark.range(5000).select(F.when(F.col("id") == 4999, 10 ** 15)
+                                  .otherwise(F.col("id") * 3).alias("seq"))
+    sizes = [r["count"] for r in in_ranges(df, "seq", 500).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1500
+    got = number_in_order(df, "seq", 1, "n", rows_per_bucket=500).orderBy("seq").collect()
+    assert [r.n for r in got] == list(range(1, 5001))

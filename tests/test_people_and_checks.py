@@ -71,12 +71,36 @@ def test_type_bounds_count_code_points(spark, data_dir):
 
 
 def test_outcome_messages(spark):
+    # Made-up requests: a new guest, the same one again, an over-long tier, an unknown role.
     outcomes, done = run(spark, [
-        (1, "666666/6666", "Fay", None, None, "customer", None, "Gold")])
-    log = {(r.entity, r.status): r.message
+        (1, "666666/6666", "Fay", None, None, "customer", None, "Gold"),
+        (2, "666666/6666", "Fay", None, None, "customer", None, "Gold"),
+        (3, "777777/7777", "Gus", None, None, "customer", None, "G" * 21),
+        (4, "888888/8888", "Hal", None, None, "visitor", None, None)])
+    log = {(r.entry_id, r.step): (r.message, r.reason is None)
            for r in people.outcome_messages(done["outcomes"]).collect()}
-    assert log == {("person", "inserted"): "Person 666666/6666 was registered",
-                   ("guest", "inserted"): "Guest 666666/6666 was registered"}
+    assert log == {
+        (1, "person"): ("Inserted Person: 666666/6666", True),
+        (1, "role"): ("Inserted Customer: 666666/6666", True),
+        (2, "person"): ("Skipped Person (already exists): 666666/6666", True),
+        (2, "role"): ("Skipped Customer (already exists): 666666/6666", True),
+        (3, "person"): ("Inserted Person: 777777/7777", True),
+        (3, "role"): ("Error inserting customer", False),
+        (4, "role"): ("Error inserting visitor", False)}
+
+
+def test_outcome_log_has_every_step_once(spark, data_dir):
+    from maitred.plans import ingest, registry
+
+    root = f"{data_dir}/odd"
+    log = registry.outcome_log(spark, root).collect()
+    steps = {("signup", r.seq, r.step) for r in registry.register_people(spark, root).collect()}
+    purged = {r.tab_id: r.orders_purged for r in ingest.purge_settled_tabs(spark, root).collect()}
+    assert len(log) == len(steps) + len(purged)
+    assert {(r.source, r.entry_id, r.step) for r in log} == steps | {
+        ("settlement", tab, "purge") for tab in purged}
+    assert {r.entry_id: int(r.message.rpartition(": ")[2]) for r in log
+            if r.source == "settlement"} == purged
 
 
 def test_identity_chain_settles_quickly(spark):
