@@ -193,3 +193,23 @@ def test_licences_are_told_apart(spark, docs):
         1: "MIT", 2: "CC BY-NC", 3: "unknown", 4: "none", 5: "none", 6: "Apache"}
     assert [n.line for n in found[0].notices] == [1]
 
+
+def test_blocks_of_a_family_find_every_link_between_components(spark, monkeypatch):
+    import numpy as np
+
+    from maitred.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 1500)
+    draw = np.random.default_rng(5)
+    sets = [np.unique(np.where(draw.random(40) < draw.random() / 3, draw.integers(100, 999, 40),
+                               np.arange(40))).astype(np.uint64) for _ in range(60)]
+    part = [0] * 20 + list(range(20, 60))
+    rows = [(1, part[k], k, len(x), bytearray(x.tobytes())) for k, x in enumerate(sets)]
+    members = spark.createDataFrame(
+        rows, "family bigint, part bigint, doc_id bigint, n_shingles bigint, codes binary")
+    found = {frozenset((part[r.a], part[r.b]))
+             for r in near_duplicates.family_links(members, 80).collect()}
+    want = {frozenset((part[a], part[b])) for a in range(60) for b in range(a)
+            if part[a] != part[b] and 100 * len(np.intersect1d(sets[a], sets[b]))
+            >= 80 * len(np.union1d(sets[a], sets[b]))}
+    assert want and found == want
