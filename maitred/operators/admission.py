@@ -189,6 +189,33 @@ def _sym_diff_any(a: DataFrame, b: DataFrame) -> bool:
             or not b.join(a, "seq", "left_anti").isEmpty())
 
 
+def started_inside(requests: DataFrame, bookings: DataFrame,
+                   chunk_micros: int = DAY_MICROS // 24) -> DataFrame:
+    """The requests that start within a booking of their venue with a lower seq.
+
+    Both sides need venue_kind, venue_id, seq and date_time, bookings also duration.
+    A booking is listed under each chunk of time it covers, up to the last one that holds
+    a request, and meets only the requests of that chunk."""
+    venue = ["venue_kind", "venue_id"]
+    start = epoch_micros(F.col("date_time"))
+    asked = (requests.where(F.col("date_time").isNotNull()).withColumn("_t", start)
+             .withColumn("_chunk", _chunk(F.col("_t"), chunk_micros, 0)))
+    lo, hi = asked.agg(F.min("_chunk"), F.max("_chunk")).first()
+    if lo is None:
+        return requests.where("false")
+    end = start + F.col("duration") * F.lit(MICROS_PER_MINUTE)
+    held = (bookings.where(F.col("date_time").isNotNull() & (F.col("duration") >= 0))
+            .select(*venue, F.col("seq").alias("_by"), start.alias("_s"), end.alias("_e"))
+            .withColumn("_from", F.greatest(_chunk(F.col("_s"), chunk_micros, 0), F.lit(lo)))
+            .withColumn("_to", F.least(_chunk(F.col("_e"), chunk_micros, 0), F.lit(hi)))
+            .where("_from <= _to")
+            .withColumn("_chunk", F.explode(F.sequence("_from", "_to"))))
+    a, b = asked.alias("a"), held.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*venue, "_chunk")]
+    return (a.join(b, [*same, F.expr("_by < seq and _t between _s and _e")], "left_semi")
+            .drop("_t", "_chunk"))
+
+
 def with_venue(df: DataFrame) -> DataFrame:
     """Add venue_kind and venue_id ('table'/'lounge' and the id; NULL unless
     exactly one venue is named)."""

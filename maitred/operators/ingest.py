@@ -170,6 +170,16 @@ def apply_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab:
     }
 
 
+def corrected_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Accepted lines that were sent again: order_id, product_id, old_quantity,
+    new_quantity (of the repeat with the highest seq) and the number of corrections."""
+    key = ["order_id", "product_id"]
+    latest = repeated.groupBy(*key).agg(F.max_by("quantity", "seq").alias("new_quantity"),
+                                        F.count(F.lit(1)).alias("corrections"))
+    return (lines.withColumnRenamed("quantity", "old_quantity").join(latest, key)
+            .select(*key, "old_quantity", "new_quantity", "corrections"))
+
+
 def starting_tabs(tab: DataFrame) -> DataFrame:
     """The stored tab table with totals widened to decimal(18,2)."""
     return tab.select("tab_id", "table_id", "lounge_id",

@@ -85,6 +85,40 @@ def admit_booking_batch(spark: SparkSession, root: str,
     return decided.select("seq", "reservation_id", "status", "rule", "error_code")
 
 
+def booking_cancellations(spark: SparkSession, root: str,
+                          store_root: str | None = None) -> DataFrame:
+    """Cancel admitted bookings and decide the requests they had blocked once more.
+
+    A request turned away by a conflict is decided again, in arrival order, if a cancelled
+    booking had blocked it; it now gives way to every standing booking, earlier or later.
+    Stores the reservation table as it stands afterwards and the cancellations that match
+    no admitted booking.  Returns one row per cancelled or re-decided request: seq,
+    reservation_id, status, error_code."""
+    db = open_db(spark, root)
+    store = TableStore(spark, store_root or run_folder(spark, "booking_cancellations"))
+    decided, key = materialize(booking_decisions(db)), "reservation_id"
+    named = db.cancellation.select(key).distinct()
+    accepted = decided.where("status = 'accepted'")
+    cancelled = accepted.join(named, key, "left_semi")
+    standing = accepted.join(named, key, "left_anti")
+    turned_away = decided.where("rule = 'conflict'").join(named, key, "left_anti")
+    again = materialize(admission.started_inside(turned_away, cancelled))
+    verdict = admission.decide(
+        again.select("seq", "venue_kind", "venue_id", "date_time", "duration"), standing)
+    again = materialize(again.drop("status").join(verdict, "seq").withColumn(
+        "status", F.when(F.col("accepted"), "accepted").otherwise("rejected")))
+    columns = db.reservation.columns
+    store.commit({
+        "reservation": standing.select(*columns).union(
+            again.where("accepted").select(*columns)),
+        "unmatched_cancellation": messages(db.cancellation).join(cancelled, key, "left_anti"),
+    }, label="booking_cancellations")
+    code = F.when(~F.col("accepted"), admission.conflict_code(F.col("venue_kind")))
+    return (cancelled.select("seq", key, F.lit("cancelled").alias("status"),
+                             F.lit(None).cast("int").alias("error_code"))
+            .union(again.select("seq", key, "status", code.alias("error_code"))))
+
+
 def open_booking_tabs(spark: SparkSession, root: str, next_value: int | None = None,
                       store_root: str | None = None) -> DataFrame:
     """Open a bill for every admitted booking.

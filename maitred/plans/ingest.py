@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from maitred.functions import line_value
 from maitred.operators import ingest
 from maitred.operators.keys import in_ranges, number_in_order
 from maitred.plans.common import open_db
-from maitred.session import run_folder
+from maitred.session import materialize, run_folder
 from maitred.sources import TableStore, messages
 
 
@@ -115,6 +116,36 @@ def ingest_order_items(spark: SparkSession, root: str,
                     .alias("lines_accepted")))
 
 
+def apply_order_corrections(spark: SparkSession, root: str,
+                            store_root: str | None = None) -> DataFrame:
+    """Let a line sent again for the same order and product replace the quantity.
+
+    The lines are ingested first, unless the store holds them already.  Lines rejected
+    there as repeats of an accepted one correct it, the latest last, and the tab's total
+    follows.  Writes the order lines and the tabs; corrections applied before change
+    nothing more.  Returns one row per corrected line: order_id, product_id, tab_id,
+    old_quantity (as stored before), new_quantity, corrections, value_change."""
+    db = open_db(spark, root)
+    store = _store(spark, "apply_order_corrections", store_root)
+    if not store.has("tab"):
+        _apply_lines(db, store, db.order_item, "ingest_order_items")
+    lines, tab, key = store.read("order_item"), store.read("tab"), ["order_id", "product_id"]
+    repeated = store.read("order_item_quarantine").where("rule = 'pk'")
+    change = (F.col("new_quantity") - F.col("old_quantity")).alias("quantity")
+    changed = materialize(
+        ingest.corrected_lines(lines, repeated)
+        .join(ingest.order_tabs(db.tab_order), "order_id")
+        .join(db.product.select("product_id", "price").dropDuplicates(["product_id"]),
+              "product_id"))
+    totals = ingest.accrue(tab, ingest.tab_deltas(changed.select("tab_id", "price", change)))
+    store.commit({
+        "order_item": lines.join(changed.select(*key, "new_quantity"), key, "left").select(
+            *key, F.coalesce("new_quantity", "quantity").alias("quantity"), "seq"),
+        "tab": totals.drop("lines_accepted")}, label="apply_order_corrections")
+    return changed.select(*key, "tab_id", "old_quantity", "new_quantity", "corrections",
+                          line_value(change, F.col("price")).alias("value_change"))
+
+
 def restart_order_ingest(spark: SparkSession, root: str, store_root: str | None = None,
                          parts: int = 4, max_parts: int | None = None) -> DataFrame:
     """Ingest the order lines in ``parts`` committed parts, resuming after the

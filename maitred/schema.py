@@ -45,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
                       ("email", STR), ("role", STR), ("position", STR),
                       ("loyalty_tier", STR)),
     "settlement": _schema(("tab_id", LONG), ("settled_at", TS)),
+    "cancellation": _schema(("seq", LONG), ("reservation_id", LONG)),
 }
 
 # The ten tables of the database proper, parents before children.
@@ -52,7 +53,8 @@ DATABASE_TABLES = ("person", "guest", "staff", "dining_table", "lounge", "produc
                    "tab", "tab_order", "order_item", "reservation")
 
 # Tables whose rows are messages identified by ``seq``.
-MESSAGE_TABLES = frozenset({"tab_order", "order_item", "reservation", "signup"})
+MESSAGE_TABLES = frozenset({"tab_order", "order_item", "reservation", "signup",
+                            "cancellation"})
 
 # Primary key of each database table.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {

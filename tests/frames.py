@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -12,10 +13,12 @@ from maitred.schema import SCHEMAS
 
 
 def duck_connect(root: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with every table of ``root`` as a view."""
+    """An in-process DuckDB connection with the tables in ``root`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
+        if not Path(f"{root}/{name}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

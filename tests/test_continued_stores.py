@@ -104,3 +104,36 @@ def test_every_admitted_booking_gets_one_tab(spark, data_dir, tmp_path):
     tabs = TableStore(spark, str(tmp_path / "s")).read("tab")
     assert tabs.count() == stored.count() + len(admitted) - 1
     assert stored.exceptAll(tabs).isEmpty()
+
+
+def test_corrections_move_totals_once(spark, data_dir, store_dir):
+    root = f"{data_dir}/odd"
+    changed = ingest.apply_order_corrections(spark, root, store_dir).collect()
+    store = TableStore(spark, store_dir)
+    before = {r.tab_id: r.total_sum for r in store.read(
+        "tab", store.history()[0][0]).collect()}
+    after = {r.tab_id: r.total_sum for r in store.read("tab").collect()}
+    for tab in after:
+        moved = sum(r.value_change or 0 for r in changed if r.tab_id == tab)
+        assert after[tab] == (None if before[tab] is None else before[tab] + moved)
+    quantity = {(r.order_id, r.product_id): r.quantity
+                for r in store.read("order_item").collect()}
+    assert changed and all(quantity[r.order_id, r.product_id] == r.new_quantity
+                           for r in changed)
+    assert not any(r.value_change for r in
+                   ingest.apply_order_corrections(spark, root, store_dir).collect())
+    again = TableStore(spark, store_dir)
+    assert {r.tab_id: r.total_sum for r in again.read("tab").collect()} == after
+
+
+def test_cancelled_bookings_leave_the_stored_table(spark, data_dir, store_dir):
+    root = f"{data_dir}/odd"
+    rows = admission.booking_cancellations(spark, root, store_dir).collect()
+    store = TableStore(spark, store_dir)
+    stored = {r.seq for r in store.read("reservation").collect()}
+    status = {r.seq: r.status for r in rows}
+    assert {"cancelled", "accepted", "rejected"} == set(status.values())
+    assert all((seq in stored) == (s == "accepted") for seq, s in status.items())
+    named = {r.reservation_id for r in spark.read.parquet(f"{root}/cancellation.parquet").collect()}
+    unmatched = {r.reservation_id for r in store.read("unmatched_cancellation").collect()}
+    assert unmatched == named - {r.reservation_id for r in rows if r.status == "cancelled"}
