@@ -8,8 +8,10 @@ is confirmed if the longest common subsequence of the item's words and the text
 the window covers most of the item, or a good part of it with the item's answer.  Items
 without an ``answer`` have their last words as answer.
 
-The items are searched in blocks, each against all documents, so what a task holds is
-bounded by the block, not by the benchmark.  Null and empty texts match nothing;
+Items are indexed in blocks of at most as many items as there are latent directions, so
+an item keeps its full length in them.  Several blocks share one reading of the documents
+and one count of document frequencies; a larger benchmark takes several readings, so what
+a task holds doesn't grow with it.  Null and empty texts match nothing;
 repeated documents and items are each reported.  Case and punctuation don't count.
 """
 
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from maitred.llm.words import PLAIN, Texts, Vocabulary, map_texts, narrow, slices
 
-BLOCK_ITEMS = 2000
+#: Items searched in one reading of the documents, and in one block.
+SCAN_ITEMS = 2000
 RANK = 256
 STEP = 32
 MIN_COSINE = 0.35
@@ -40,18 +43,26 @@ def item_words(texts: list[str | None]) -> list[np.ndarray]:
 
 
 @dataclass
-class PassageIndex:
-    """A block of items: their ids, words and answers, the vocabulary with its weights,
-    the latent vector of each term and of each item."""
+class Block:
+    """At most RANK items: their places in the index, the vocabulary with its weights, the
+    latent vector of each term and of each item."""
 
-    ids: list[int]
-    words: list[np.ndarray]
-    answers: list[np.ndarray]
+    items: np.ndarray
     vocabulary: Vocabulary
     weights: np.ndarray
     other: float
     terms: np.ndarray
-    items: np.ndarray
+    vectors: np.ndarray
+
+
+@dataclass
+class PassageIndex:
+    """Items searched together: their ids, words, answers and blocks."""
+
+    ids: list[int]
+    words: list[np.ndarray]
+    answers: list[np.ndarray]
+    blocks: list[Block]
 
 
 def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
@@ -80,7 +91,8 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.nd
 
 def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndarray,
                       rank: int) -> np.ndarray:
-    """Terms x rank: the leading right singular vectors of the items' TF-IDF matrix A.
+    """Terms x rank: the leading right singular vectors of the TF-IDF matrix A of items,
+    given by the codes of their words.
 
     Each pass sums A'(A Q) over the items; two passes with a random start give the range,
     and the small matrix Q'(A'A Q) its directions."""
@@ -90,8 +102,8 @@ def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndar
         def run(batches):
             total = np.zeros(basis.shape)
             for batch in batches:
-                for words in item_words(batch.column("text").to_pylist()):
-                    term = vocabulary.find(words)[1]
+                for words in batch.column("words").to_pylist():
+                    term = vocabulary.find(np.frombuffer(words, np.uint64))[1]
                     row = weights[term] / max(np.linalg.norm(weights[term]), 1e-9)
                     np.add.at(total, term, np.outer(row, row @ basis[term]))
             rows = np.flatnonzero(total.any(axis=1))
@@ -100,8 +112,7 @@ def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndar
                                                           pa.binary())})
 
         whole = np.zeros(basis.shape)
-        for term, part in (narrow(items, "item_id").mapInArrow(run, "term bigint, part binary")
-                           .toLocalIterator()):
+        for term, part in items.mapInArrow(run, "term bigint, part binary").toLocalIterator():
             whole[term] += np.frombuffer(part)
         return whole
 
@@ -112,8 +123,24 @@ def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndar
     return (basis @ turn[:, values > 1e-9 * max(values.max(initial=0), 1e-9)]).astype(np.float32)
 
 
-def build_index(items: DataFrame, docs: DataFrame, rank: int = RANK) -> PassageIndex:
-    """Index one block of benchmark items (item_id, text and maybe answer)."""
+def build_block(spark: SparkSession, items: np.ndarray, words: list[np.ndarray],
+                vocabulary: Vocabulary, weights: np.ndarray) -> Block:
+    """Index ``items`` with these ``words``, whose weights are among those of ``vocabulary``."""
+    own = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
+    weights = weights[vocabulary.find(own.codes)[1]]
+    rows = spark.createDataFrame([(w.tobytes(),) for w in words], "words binary")
+    terms = latent_directions(rows, own, weights, len(words))
+    vectors = np.zeros((len(words), terms.shape[1]), np.float32)
+    for k, w in enumerate(words):
+        term = own.find(w)[1]
+        vectors[k] = weights[term] @ terms[term]
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return Block(items, own, weights, float(weights.mean()),
+                 terms * weights[:, None].astype(np.float32), vectors)
+
+
+def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex:
+    """Index benchmark items (item_id, text and maybe answer)."""
     rows = items.collect()
     words = item_words([r["text"] for r in rows])
     answers = (item_words([r["answer"] for r in rows]) if "answer" in items.columns
@@ -121,14 +148,10 @@ def build_index(items: DataFrame, docs: DataFrame, rank: int = RANK) -> PassageI
     vocabulary = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
     counts, n_docs = document_frequencies(docs, vocabulary)
     weights = np.log((n_docs + 1) / (counts + 1)) + 1e-3
-    terms = latent_directions(items, vocabulary, weights, min(rank, max(1, len(rows))))
-    vectors = np.zeros((len(rows), terms.shape[1]), np.float32)
-    for k, w in enumerate(words):
-        term = vocabulary.find(w)[1]
-        vectors[k] = weights[term] @ terms[term]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return PassageIndex([r["item_id"] for r in rows], words, answers, vocabulary, weights,
-                        float(weights.mean()), terms * weights[:, None].astype(np.float32), vectors)
+    filled = np.array([k for k, w in enumerate(words) if len(w)], np.int64)
+    blocks = [build_block(docs.sparkSession, part, [words[k] for k in part], vocabulary, weights)
+              for part in np.array_split(filled, -(-len(filled) // RANK) or 1) if len(part)]
+    return PassageIndex([r["item_id"] for r in rows], words, answers, blocks)
 
 
 def common_length(item: np.ndarray, text: np.ndarray) -> int:
@@ -146,20 +169,28 @@ def common_length(item: np.ndarray, text: np.ndarray) -> int:
 
 def passages_found(column: pa.Array, index: PassageIndex) -> list[tuple[int, int, float, float]]:
     """(text, item, cosine, share of the item's words in common order) of confirmed matches."""
-    texts = Texts(column, PLAIN)
-    if not len(index.ids) or not len(texts.start):
-        return []
-    codes, rows = texts.codes(), texts.rows()
-    at, term = index.vocabulary.find(codes)
+    texts, found = Texts(column, PLAIN), {}
+    if len(texts.start):
+        codes, rows = texts.codes(), texts.rows()
+        for block in index.blocks:
+            search_block(texts, codes, rows, index, block, found)
+    return [(*key, *value) for key, value in found.items()]
+
+
+def search_block(texts: Texts, codes: np.ndarray, rows: np.ndarray, index: PassageIndex,
+                 items: Block, found: dict[tuple[int, int], tuple[float, float]]) -> None:
+    """Add the confirmed matches of a block's items to ``found``: (text, item) with the
+    highest cosine and the share of the item's words there."""
+    at, term = items.vocabulary.find(codes)
     # Blocks of STEP words; a window is a block and the next one of the same text.
     per_text = -(-texts.n_words // STEP)
     first_block = np.concatenate([[0], np.cumsum(per_text)])
     block_of = first_block[rows] + (np.arange(len(codes)) - texts.bounds[rows]) // STEP
     n_blocks = first_block[-1]
     text_of = np.repeat(np.arange(len(per_text)), per_text)
-    known = np.bincount(block_of[at], index.weights[term] ** 2, n_blocks)
+    known = np.bincount(block_of[at], items.weights[term] ** 2, n_blocks)
     count = np.bincount(block_of, minlength=n_blocks) - np.bincount(block_of[at], minlength=n_blocks)
-    mass = known + count * index.other ** 2
+    mass = known + count * items.other ** 2
     follows = np.append(text_of[1:] == text_of[:-1], False)
     joined = lambda x: x + np.where(follows, np.append(x[1:], 0), 0)
     known, mass = joined(known), joined(mass)
@@ -169,24 +200,23 @@ def passages_found(column: pa.Array, index: PassageIndex) -> list[tuple[int, int
     needed[likely] = needed[likely + 1] = True
     use = needed[block_of[at]]
     at, term = at[use], term[use]
-    found: dict[tuple[int, int], tuple[float, float]] = {}
-    tried = set()
     for a in range(0, len(likely), 4096):
         windows = likely[a:a + 4096]
         low, high = np.searchsorted(block_of[at], [windows[0], windows[-1] + 2])
         held, place = np.unique(block_of[at[low:high]], return_inverse=True)
         opens = np.flatnonzero(np.diff(place, prepend=-1))
-        sums = np.zeros((len(held) + 1, index.terms.shape[1]), np.float32)
+        sums = np.zeros((len(held) + 1, items.terms.shape[1]), np.float32)
         for b in range(0, len(opens), 512):  # bounds the gathered vectors
             cut = opens[b:b + 512]
             end = opens[b + 512] if b + 512 < len(opens) else high - low
-            sums[b:b + len(cut)] = np.add.reduceat(index.terms[term[low + cut[0]:low + end]],
+            sums[b:b + len(cut)] = np.add.reduceat(items.terms[term[low + cut[0]:low + end]],
                                                    cut - cut[0])
         where = lambda x: np.where(np.isin(x, held), np.searchsorted(held, x), len(held))
         vectors = sums[where(windows)] + np.where(follows[windows], 1, 0)[:, None] * sums[
             where(windows + 1)]
-        cosines = vectors @ index.items.T / np.sqrt(mass[windows])[:, None]
-        for w, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
+        cosines = vectors @ items.vectors.T / np.sqrt(mass[windows])[:, None]
+        for w, own in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            item = items.items[own]
             block, text = windows[w], text_of[windows[w]]
             start = texts.bounds[text] + (block - first_block[text]) * STEP
             words = index.words[item]
@@ -199,11 +229,10 @@ def passages_found(column: pa.Array, index: PassageIndex) -> list[tuple[int, int
             if share >= COMMON_WORDS or share >= PART_WORDS and told:
                 key = (int(text), int(item))
                 found[key] = max(found.get(key, (0.0, 0.0)),
-                                 (min(1.0, float(cosines[w, item])), share))
-    return [(*key, *value) for key, value in found.items()]
+                                 (min(1.0, float(cosines[w, own])), share))
 
 
-def item_blocks(benchmark: DataFrame, size: int = BLOCK_ITEMS) -> list[DataFrame]:
+def item_parts(benchmark: DataFrame, size: int = SCAN_ITEMS) -> list[DataFrame]:
     """The benchmark in parts of about ``size`` items."""
     parts = -(-benchmark.count() // size)
     return [benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k) for k in range(parts)]
@@ -214,8 +243,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for every benchmark passage found in a document."""
     schema = "doc_id bigint, item_id bigint, cosine double, common_words double"
     leaks = docs.sparkSession.createDataFrame([], schema)
-    for block in item_blocks(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(build_index(block, docs))
+    for part in item_parts(benchmark):
+        index = docs.sparkSession.sparkContext.broadcast(build_index(part, docs))
 
         def work(part: pa.RecordBatch, index=index) -> pa.RecordBatch:
             found = passages_found(part.column("text"), index.value)
@@ -232,8 +261,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without benchmark passages, with all their columns and no shuffle."""
-    for block in item_blocks(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(build_index(block, docs))
+    clean_docs = docs
+    for part in item_parts(benchmark):
+        index = docs.sparkSession.sparkContext.broadcast(build_index(part, docs))
 
         def run(batches, index=index):
             for batch in batches:
@@ -242,8 +272,8 @@ def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     clean[[f[0] for f in passages_found(part.column("text"), index.value)]] = False
                     yield part.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+        clean_docs = clean_docs.mapInArrow(run, docs.schema)
+    return clean_docs
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -183,6 +183,33 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs):
     assert decontamination.benchmark_leaks(every, benchmark.where("false")).isEmpty()
 
 
+def planted_passages(spark, n_items, n_docs, places, sizes=(15, 60)):
+    """Made-up documents and benchmark items of the same common and rare words; ``places``
+    tells which items stand in a document."""
+    rnd = np.random.default_rng(8)
+    words = np.array(["".join(rnd.choice(list("abcdefgh"), 6)) for _ in range(6000)])
+    draw = lambda n: list(words[(6000 * rnd.random(n) ** 4).astype(int)])
+    items = [draw(rnd.integers(*sizes)) for _ in range(n_items)]
+    rows = []
+    for k in range(n_docs):
+        text = draw(40)
+        for item in places(k):
+            text += items[item] + draw(60)
+        rows.append((k, " ".join(text)))
+    return (spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4),
+            spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)],
+                                  "item_id bigint, text string"))
+
+
+def leaks_in(docs, items):
+    return {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect()}
+
+
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    docs, items = planted_passages(spark, 2000, 2100, lambda k: [k] if k < 2000 else [])
+    assert leaks_in(docs, items) >= {(k, k) for k in range(2000)}
+
+
 def test_licences_are_told_apart(spark, docs):
     rows = [(1, "some words\nReleased under the MIT License.\nmore"), (2, "Licensed under CC BY-NC 4.0."),
             (3, "All rights reserved."), (4, None), (5, "the terms of trade and public work"),
