@@ -9,7 +9,8 @@ the window covers most of the item, or a good part of it with the item's answer.
 without an ``answer`` have their last words as answer.
 
 Items are indexed in blocks of at most as many items as there are latent directions, so
-an item keeps its full length in them.  Several blocks share one reading of the documents
+an item keeps its full length in them.  A passage that many documents copy makes its own
+words frequent, so items of frequent words have blocks where all words weigh the same.  Several blocks share one reading of the documents
 and one count of document frequencies; a larger benchmark takes several readings, so what
 a task holds doesn't grow with it.  Null and empty texts match nothing;
 repeated documents and items are each reported.  Case and punctuation don't count.
@@ -31,6 +32,8 @@ SCAN_ITEMS = 2000
 RANK = 256
 STEP = 32
 MIN_COSINE = 0.35
+#: Share of the documents above which a word, and an item that many copy, is frequent.
+FREQUENT = 0.01
 COMMON_WORDS = 0.8
 PART_WORDS = 0.6
 ANSWER_WORDS = 8
@@ -128,7 +131,8 @@ def build_block(spark: SparkSession, items: np.ndarray, words: list[np.ndarray],
     """Index ``items`` with these ``words``, whose weights are among those of ``vocabulary``."""
     own = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
     weights = weights[vocabulary.find(own.codes)[1]]
-    rows = spark.createDataFrame([(w.tobytes(),) for w in words], "words binary")
+    rows = spark.createDataFrame([(w.tobytes(),) for w in words],
+                                 "words binary").coalesce(1)
     terms = latent_directions(rows, own, weights, len(words))
     vectors = np.zeros((len(words), terms.shape[1]), np.float32)
     for k, w in enumerate(words):
@@ -148,23 +152,37 @@ def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex:
     vocabulary = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
     counts, n_docs = document_frequencies(docs, vocabulary)
     weights = np.log((n_docs + 1) / (counts + 1)) + 1e-3
-    filled = np.array([k for k, w in enumerate(words) if len(w)], np.int64)
-    blocks = [build_block(docs.sparkSession, part, [words[k] for k in part], vocabulary, weights)
-              for part in np.array_split(filled, -(-len(filled) // RANK) or 1) if len(part)]
+    even = np.full(len(weights), weights.mean())
+    usual, copied = [], []
+    for k, w in enumerate(words):
+        if len(w):
+            often = counts[vocabulary.find(w)[1]] > FREQUENT * n_docs
+            (copied if often.mean() >= COMMON_WORDS else usual).append(k)
+    blocks = [build_block(docs.sparkSession, part, [words[k] for k in part], vocabulary, own)
+              for own, items in ((weights, usual), (even, copied)) if items
+              for part in np.array_split(items, -(-len(items) // RANK))]
     return PassageIndex([r["item_id"] for r in rows], words, answers, blocks)
 
 
-def common_length(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit per word of ``item``."""
-    masks: dict[int, int] = {}
-    for k, code in enumerate(item.tolist()):
-        masks[code] = masks.get(code, 0) | 1 << k
-    full = (1 << len(item)) - 1
-    row = full
-    for code in text[np.isin(text, item)].tolist():
-        hit = row & masks[code]
-        row = ((row + hit) | (row - hit)) & full
-    return len(item) - row.bit_count()
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """For each word, a number with one bit per place where it stands."""
+    places: dict[int, int] = {}
+    for k, code in enumerate(words.tolist()):
+        places[code] = places.get(code, 0) | 1 << k
+    return places
+
+
+def common_length(places: dict[int, int], n_words: int, text: list[int], least: float) -> int:
+    """Length of the longest common subsequence of ``text`` and the ``n_words`` words with
+    these places, or 0 if the text lacks too many of the words to reach ``least``."""
+    if sum(places[code].bit_count() for code in places.keys() & text) < least:
+        return 0
+    row = full = (1 << n_words) - 1
+    for code in text:
+        if code in places:
+            hit = row & places[code]
+            row = ((row + hit) | (row - hit)) & full
+    return n_words - row.bit_count()
 
 
 def passages_found(column: pa.Array, index: PassageIndex) -> list[tuple[int, int, float, float]]:
@@ -181,6 +199,7 @@ def search_block(texts: Texts, codes: np.ndarray, rows: np.ndarray, index: Passa
                  items: Block, found: dict[tuple[int, int], tuple[float, float]]) -> None:
     """Add the confirmed matches of a block's items to ``found``: (text, item) with the
     highest cosine and the share of the item's words there."""
+    places = {item: word_places(index.words[item]) for item in items.items}
     at, term = items.vocabulary.find(codes)
     # Blocks of STEP words; a window is a block and the next one of the same text.
     per_text = -(-texts.n_words // STEP)
@@ -219,14 +238,14 @@ def search_block(texts: Texts, codes: np.ndarray, rows: np.ndarray, index: Passa
             item = items.items[own]
             block, text = windows[w], text_of[windows[w]]
             start = texts.bounds[text] + (block - first_block[text]) * STEP
-            words = index.words[item]
-            reach = max(STEP, len(words))
+            n_words, n_answer = len(index.words[item]), len(index.answers[item])
+            reach = max(STEP, n_words)
             around = codes[max(texts.bounds[text], start - reach):
-                           min(texts.bounds[text + 1], start + 2 * STEP + reach)]
-            share = common_length(words, around) / len(words)
-            answer = index.answers[item]
-            told = len(answer) and common_length(answer, around) >= COMMON_WORDS * len(answer)
-            if share >= COMMON_WORDS or share >= PART_WORDS and told:
+                           min(texts.bounds[text + 1], start + 2 * STEP + reach)].tolist()
+            share = common_length(places[item], n_words, around, PART_WORDS * n_words) / n_words
+            if share >= COMMON_WORDS or share >= PART_WORDS and n_answer and common_length(
+                    word_places(index.answers[item]), n_answer, around,
+                    COMMON_WORDS * n_answer) >= COMMON_WORDS * n_answer:
                 key = (int(text), int(item))
                 found[key] = max(found.get(key, (0.0, 0.0)),
                                  (min(1.0, float(cosines[w, own])), share))

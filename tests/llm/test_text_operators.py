@@ -187,8 +187,8 @@ def planted_passages(spark, n_items, n_docs, places, sizes=(15, 60)):
     """Made-up documents and benchmark items of the same common and rare words; ``places``
     tells which items stand in a document."""
     rnd = np.random.default_rng(8)
-    words = np.array(["".join(rnd.choice(list("abcdefgh"), 6)) for _ in range(6000)])
-    draw = lambda n: list(words[(6000 * rnd.random(n) ** 4).astype(int)])
+    words = np.array(["".join(rnd.choice(list("abcdefgh"), 6)) for _ in range(20000)])
+    draw = lambda n: list(words[(20000 * rnd.random(n) ** 2).astype(int)])
     items = [draw(rnd.integers(*sizes)) for _ in range(n_items)]
     rows = []
     for k in range(n_docs):
@@ -210,6 +210,13 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     assert leaks_in(docs, items) >= {(k, k) for k in range(2000)}
 
 
+def test_an_item_in_a_third_of_all_documents_is_found(spark):
+    docs, items = planted_passages(
+        spark, 20, 1500, lambda k: [0] if k % 3 == 0 else [k // 3 % 20] if k % 30 == 1 else [])
+    assert leaks_in(docs, items) >= {(k, 0) for k in range(0, 1500, 3)} | {
+        (k, k // 3 % 20) for k in range(1, 1500, 30)}
+
+
 def test_licences_are_told_apart(spark, docs):
     rows = [(1, "some words\nReleased under the MIT License.\nmore"), (2, "Licensed under CC BY-NC 4.0."),
             (3, "All rights reserved."), (4, None), (5, "the terms of trade and public work"),
