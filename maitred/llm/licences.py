@@ -1,8 +1,9 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-A paragraph is a line of a text.  A logistic regression over word n-grams tells the
+A paragraph is a line of a text, or neighbouring lines that all hold words of notices, as
+in a wrapped header.  A logistic regression over word n-grams tells the
 licence families, licence statements of no known family and ordinary text apart.  It is
-trained on varied copies of the notices below and on a bounded sample of the corpus's own
+trained on varied copies of the notices below, on pieces of them out of order and on a bounded sample of the corpus's own
 paragraphs; a penalty keeps few n-grams, so most paragraphs of a corpus touch none.  A
 temperature fitted on held-out copies calibrates the probabilities.  A family is reported
 only if the paragraph also holds most word pairs of one of its notices; other licence
@@ -46,7 +47,10 @@ NOTICES = {
                  "Attribution-NonCommercial 4.0 International License"],
     "unknown": ["All rights reserved", "Licensed under the terms of the vendor agreement",
                 "This document is released under a custom license of its author",
-                "Use of this content is subject to the license terms of the publisher"],
+                "Use of this content is subject to the license terms of the publisher",
+                "This program is made available under the Public License",
+                "Distributed under the Software License, Version 1.0",
+                "SPDX-License-Identifier"],
 }
 CLASSES = ["none", *NOTICES]
 COPIES = 40
@@ -54,14 +58,18 @@ SAMPLE_PARAGRAPHS = 4000
 GRAM_SIZES = (1, 2, 3)
 COMMON_SHARE = 0.02
 MIN_SIMILARITY = 0.6
-#: A paragraph with a smaller share of every notice is no licence statement.
-LEAST_SIMILARITY = 0.4
+#: Beginnings of words that tell of a licence by themselves.
+TELLING = ("licen", "spdx", "rights", "reserved", "permi", "redistrib", "gnu", "cc", "by-",
+           "apache", "mit", "bsd", "mozilla", "creative", "attribution", "http")
 
 
-def line_grams(texts: Texts, lines: Lines, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """(line, term) for every known n-gram inside a line."""
+def line_grams(texts: Texts, lines: Lines, vocabulary: Vocabulary,
+               paragraph: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(line, term) for every known n-gram inside a line, or inside a paragraph if each
+    line's is given."""
     codes = texts.codes()
-    line_of = np.repeat(np.arange(len(lines.start)), lines.n_words)
+    line_of = np.repeat(np.arange(len(lines.start)) if paragraph is None else paragraph,
+                        lines.n_words)
     found = []
     for size in GRAM_SIZES:
         at, term = vocabulary.find(gram_codes(codes, size))
@@ -107,6 +115,17 @@ def varied_notices(seed: int = 3) -> list[tuple[str, str]]:
     return rows
 
 
+def plain_mixtures(seed: int = 4, n: int = 600) -> list[str]:
+    """Pieces of notices without the words that tell of a licence, out of order."""
+    random, pieces = np.random.default_rng(seed), []
+    for notice in (notice for notices in NOTICES.values() for notice in notices):
+        words = notice.lower().split()
+        pieces += [" ".join(words[a:a + size]) for size in (1, 2, 3, 4)
+                   for a in range(len(words) - size + 1)
+                   if not any(w.startswith(TELLING) for w in words[a:a + size])]
+    return [" ".join(random.choice(pieces, random.integers(1, 7))) for _ in range(n)]
+
+
 def train_notices(docs: DataFrame, rounds: int = 400, penalty: float = 2e-4) -> NoticeModel:
     """Train on varied notices and at most SAMPLE_PARAGRAPHS lines of the corpus, which are
     chosen by hash and count as ordinary text unless they hold most of a notice."""
@@ -117,7 +136,7 @@ def train_notices(docs: DataFrame, rounds: int = 400, penalty: float = 2e-4) ->
     known = [word_pairs(n) for notices in NOTICES.values() for n in notices]
     plain = [x for x in sample
              if not any(len(word_pairs(x) & k) > 0.5 * len(k) for k in known)]
-    rows = varied_notices() + [("none", x) for x in plain]
+    rows = varied_notices() + [("none", x) for x in plain + plain_mixtures()]
     grams = np.unique(np.concatenate([all_grams(n) for notices in NOTICES.values()
                                       for n in notices]))
     seen = np.zeros(len(grams))
@@ -157,21 +176,44 @@ def licences_found(column: pa.Array, model: NoticeModel) -> list[tuple[int, int,
     touched, place = np.unique(line, return_inverse=True)
     if not len(touched):
         return []
-    chance = model.chances(place, term, lines.n_words[touched])
-    best, first = chance.argmax(axis=1), np.searchsorted(lines.row, lines.row)
+    first = np.searchsorted(lines.row, lines.row)
+    alone = statements(texts, lines, model, touched, touched, place, term)
+    # Neighbouring lines with words of notices are also read as one paragraph.
+    goes_on = (np.diff(touched) == 1) & (np.diff(lines.row[touched]) == 0)
+    opens = np.flatnonzero(np.append(True, ~goes_on))
+    last = touched[np.append(opens[1:], len(touched)) - 1]
+    paragraph = np.arange(len(lines.start))
+    paragraph[touched] = np.repeat(touched[opens], np.diff(np.append(opens, len(touched))))
+    long = last > touched[opens]
+    if long.any():
+        line, term = line_grams(texts, lines, model.vocabulary, paragraph)
+        heads, ends = touched[opens][long], last[long]
+        use = np.isin(line, heads)
+        joined = statements(texts, lines, model, heads, ends,
+                            np.searchsorted(heads, line[use]), term[use])
+        ends = dict(zip(heads.tolist(), ends.tolist()))
+        for head, found in joined.items():
+            own = [k for k in range(head, ends[head] + 1) if k in alone]
+            if not own or found[0] != "unknown" and all(alone[k][0] == "unknown" for k in own):
+                for k in own:
+                    del alone[k]
+                alone[head] = found
+    return [(int(lines.row[k]), int(k - first[k]), *alone[k]) for k in sorted(alone)]
+
+
+def statements(texts: Texts, lines: Lines, model: NoticeModel, heads: np.ndarray, ends: np.ndarray,
+               place: np.ndarray, term: np.ndarray) -> dict[int, tuple[str, float, float]]:
+    """(family, probability, similarity) of the licence statements among paragraphs, by first
+    line; ``place`` and ``term`` are the paragraphs' n-grams."""
+    chance = model.chances(place, term, lines.word_at[ends + 1] - lines.word_at[heads])
+    best, found = chance.argmax(axis=1), {}
     known = {f: [word_pairs(n) for n in notices] for f, notices in NOTICES.items()}
-    found = []
     for k in np.flatnonzero(best):
-        at = touched[k]
-        text = texts.bytes[lines.start[at]:lines.end[at]].tobytes().decode(errors="replace")
-        family, pairs = CLASSES[best[k]], word_pairs(text)
-        alike = {f: max(len(pairs & n) / len(n) for n in own) for f, own in known.items()}
-        if max(alike.values()) < LEAST_SIMILARITY:
-            continue
-        if alike[family] < MIN_SIMILARITY:
-            family = "unknown"
-        found.append((int(lines.row[at]), int(at - first[at]), family, float(chance[k, best[k]]),
-                      alike[family]))
+        text = texts.bytes[lines.start[heads[k]]:lines.end[ends[k]]].tobytes()
+        family, pairs = CLASSES[best[k]], word_pairs(text.decode(errors="replace"))
+        alike = max(len(pairs & n) / len(n) for n in known[family])
+        found[int(heads[k])] = (family if alike >= MIN_SIMILARITY else "unknown",
+                                float(chance[k, best[k]]), alike)
     return found
 
 

@@ -228,6 +228,22 @@ def test_licences_are_told_apart(spark, docs):
     assert [n.line for n in found[0].notices] == [1]
 
 
+def test_other_licences_and_wrapped_headers_are_found(spark, docs):
+    rows = [(1, "This program is made available under the Eclipse Public License 2.0"),
+            (2, "Distributed under the Boost Software License, Version 1.0."),
+            (3, "SPDX-License-Identifier: ISC"),
+            (4, "# Redistribution and use in source and binary forms, with or without\n"
+                "# modification, are permitted provided that the following conditions\n# are met:"),
+            (5, "This program is free software: you can redistribute it and/or modify\n"
+                "it under the terms of the GNU General Public License as published by\n"
+                "the Free Software Foundation, either version 3 of the License, or"),
+            (6, "the program is subject to change\nand the source of this work is free")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                                   licences.train_notices(docs)).collect()
+    assert {r.doc_id: r.licence for r in found} == {
+        1: "unknown", 2: "unknown", 3: "unknown", 4: "BSD", 5: "GPL", 6: "none"}
+
+
 def test_blocks_of_a_family_find_every_link_between_components(spark, monkeypatch):
     import numpy as np
 
