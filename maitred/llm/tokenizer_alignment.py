@@ -19,9 +19,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,9 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Links remembered for windows in one task.
-MEMO_LINKS = 2_000_000
+#: Links remembered for windows in one worker process.
+MEMO_LINKS = 1_000_000
+LONG_GROUP = 64
 #: Links are numbered as id of the first tokenizer times this plus id of the second.
 IDS = 1 << 31
 
@@ -75,8 +78,17 @@ class Tokenizers:
             for k in range(self.second.get_piece_size())]
         self.first_size = np.array([len(t) for t in self.first_bytes])
         self.second_size = np.array([len(t) for t in self.second_bytes])
+        self.first_sizes, self.second_sizes = self.first_size.tolist(), self.second_size.tolist()
         self.opens = np.array([t[:1] == b" " for t in self.first_bytes])
 
+        self._memo = Memo()
+
+    def memo(self) -> Memo:
+        """The windows aligned so far; a new start once they are too many."""
+        if len(self._memo.links) >= MEMO_LINKS:
+            self._memo = Memo()
+        return self._memo
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both tokenizers, none if they don't spell the text."""
         none = np.zeros(0, np.uint32)
@@ -84,8 +96,9 @@ class Tokenizers:
             return none, none
         spelt = b" " + text.encode()
         a, b = self.first.encode_to_numpy(" " + text), self.second.encode(text)
-        if (b"".join([self.second_bytes[k] for k in b]) != spelt
-                or b"".join([self.first_bytes[k] for k in a.tolist()]) != spelt):
+        # Merged bytes are never replaced, so for the first tokenizer the length tells.
+        if (int(self.first_size[a].sum()) != len(spelt)
+                or b"".join(map(self.second_bytes.__getitem__, b)) != spelt):
             return none, none
         return a, np.array(b, np.uint32)
 
@@ -95,42 +108,52 @@ def tokenizers(byte_level: bytes, pieces: bytes) -> Tokenizers:
     return Tokenizers(byte_level, pieces)
 
 
-def align_window(a: list[int], b: list[int], a_size: np.ndarray,
-                 b_size: np.ndarray) -> list[tuple[list[int], list[int]]]:
+def align_window(a: list[int], b: list[int], a_size: list[int],
+                 b_size: list[int]) -> list[tuple[list[int], list[int]]]:
     """The groups of a window: runs of tokens between ends that both have."""
-    a_end, b_end = np.cumsum(a_size[a]), np.cumsum(b_size[b])
-    _, i, j = np.intersect1d(a_end, b_end, assume_unique=True, return_indices=True)
-    i, j = [0, *(i + 1).tolist()], [0, *(j + 1).tolist()]
-    return [(a[p:q], b[r:s]) for p, q, r, s in zip(i, i[1:], j, j[1:])]
+    if len(a) == 1 or len(b) == 1:
+        return [(a, b)]
+    found, i, j, p, q = [], 0, 0, 1, 1
+    ahead = a_size[a[0]] - b_size[b[0]]
+    while True:
+        if ahead < 0:
+            ahead, p = ahead + a_size[a[p]], p + 1
+        elif ahead > 0:
+            ahead, q = ahead - b_size[b[q]], q + 1
+        else:
+            found.append((a[i:p], b[j:q]))
+            if p == len(a):
+                return found
+            i, j, p, q = p, q, p + 1, q + 1
+            ahead = a_size[a[i]] - b_size[b[j]]
 
 
-@dataclass
 class Memo:
     """Alignments of windows by their token ids: the groups as text, their number, and the
-    distinct links with how often each occurs."""
+    distinct links with how often each occurs, those of one window after the other."""
 
-    places: dict[tuple[bytes, bytes], int] = field(default_factory=dict)
-    text: list[bytes] = field(default_factory=list)
-    groups: list[int] = field(default_factory=list)
-    links: list[np.ndarray] = field(default_factory=list)
-    times: list[np.ndarray] = field(default_factory=list)
-    size: int = 0
+    def __init__(self):
+        self.places: dict[tuple[bytes, bytes], int] = {}
+        self.text: list[bytes] = []
+        self.groups, self.links, self.times = array("q"), array("q"), array("q")
+        self.bounds = array("q", [0])
 
     def add(self, key: tuple[bytes, bytes], both: Tokenizers) -> int:
-        a, b = (np.frombuffer(k, np.uint32).tolist() for k in key)
-        found = align_window(a, b, both.first_size, both.second_size)
-        links: Counter[int] = Counter()
+        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
+        found, text, links = align_window(a, b, both.first_sizes, both.second_sizes), [], {}
         for left, right in found:
-            right = Counter(right).items()
-            for x, n in Counter(left).items():
-                for y, m in right:
-                    links[x * IDS + y] += n * m
-        self.text.append(";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right))
-                                  for left, right in found).encode())
+            text.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
+            if len(left) * len(right) <= LONG_GROUP:
+                for x, y in product(left, right):
+                    links[x * IDS + y] = links.get(x * IDS + y, 0) + 1
+            else:  # a long group repeats its ids
+                for (x, n), (y, m) in product(Counter(left).items(), Counter(right).items()):
+                    links[x * IDS + y] = links.get(x * IDS + y, 0) + n * m
+        self.text.append(";".join(text).encode())
         self.groups.append(len(found))
-        self.links.append(np.array(list(links), np.int64))
-        self.times.append(np.array(list(links.values()), np.int64))
-        self.size += len(links)
+        self.links.extend(links)
+        self.times.extend(links.values())
+        self.bounds.append(len(self.links))
         self.places[key] = len(self.groups) - 1
         return len(self.groups) - 1
 
@@ -187,14 +210,15 @@ def link_lists(texts: Aligned, memo: Memo) -> tuple[np.ndarray, ...]:
     """All distinct links; then for each text and distinct link in it: the text, the link's
     place and how often the text has it."""
     used, local = np.unique(texts.window, return_inverse=True)
-    links = [memo.links[k] for k in used.tolist()] or [np.zeros(0, np.int64)]
-    times = [memo.times[k] for k in used.tolist()] or [np.zeros(0, np.int64)]
-    length = np.array([len(x) for x in links])
+    bounds = np.array(memo.bounds)
+    low, length = bounds[used], np.diff(bounds)[used]
     begin = np.cumsum(length) - length
-    codes, place = np.unique(np.concatenate(links), return_inverse=True)
-    times = np.concatenate(times)
-    pair, often = np.unique(texts.text * len(length) + local, return_counts=True)
-    text, local = pair // len(length), pair % len(length)
+    at = np.arange(length.sum()) + np.repeat(low - begin, length)
+    codes, place = np.unique(np.array(memo.links)[at], return_inverse=True)
+    times = np.array(memo.times)[at]
+    size = max(1, len(used))
+    pair, often = np.unique(texts.text * size + local, return_counts=True)
+    text, local = pair // size, pair % size
     spread = np.repeat(np.arange(len(pair)), length[local])
     at = np.arange(len(spread)) + np.repeat(begin[local] - (np.cumsum(length[local])
                                                             - length[local]), length[local])
@@ -220,10 +244,10 @@ def token_groups(docs: DataFrame, folder: str | None = None) -> DataFrame:
     files = tokenizer_files(docs, folder)
 
     def run(batches):
-        both, memo = tokenizers(*files.value), Memo()
+        both = tokenizers(*files.value)
         for batch in batches:
             for part in slices(batch):
-                memo = memo if memo.size < MEMO_LINKS else Memo()
+                memo = both.memo()
                 found = align_texts(part.column("text").to_pylist(), both, memo)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(found.groups(memo), pa.binary())
@@ -239,11 +263,11 @@ def aligned_chunks(docs: DataFrame, folder: str | None) -> DataFrame:
     files = tokenizer_files(docs, folder)
 
     def run(batches):
-        both, memo = tokenizers(*files.value), Memo()
+        both = tokenizers(*files.value)
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch):
-                memo = memo if memo.size < MEMO_LINKS else Memo()
+                memo = both.memo()
                 found = align_texts(part.column("text").to_pylist(), both, memo)
                 codes, text, place, times = link_lists(found, memo)
                 n, chunk = part.num_rows, chunk + 1
