@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maitred.operators import admission, intervals
+from maitred.operators import admission, alternatives, intervals
 from maitred.operators.bills import daily_revenue
 from maitred.operators.keys import number_in_order
 from maitred.plans.common import open_db
@@ -157,14 +157,36 @@ def _admitted_spans(db) -> DataFrame:
                     "number_of_persons", "customer_id"))
 
 
-def over_capacity_bookings(spark: SparkSession, root: str) -> DataFrame:
-    """Admitted bookings whose party exceeds the capacity of the venue."""
-    db = open_db(spark, root)
-    caps = (db.dining_table.select(F.lit("table").alias("venue_kind"),
+def _venues(db) -> DataFrame:
+    """(venue_kind, venue_id, capacity) of all tables and lounges."""
+    return (db.dining_table.select(F.lit("table").alias("venue_kind"),
                                    F.col("table_id").alias("venue_id"), "capacity")
             .unionByName(db.lounge.select(F.lit("lounge").alias("venue_kind"),
                                           F.col("lounge_id").alias("venue_id"), "capacity")))
-    return (admitted_bookings(db).join(caps, ["venue_kind", "venue_id"])
+
+
+def booking_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Offer every guest turned away by a conflict the smallest free venue of the same kind.
+
+    A venue is free if no admitted booking, earlier or later, covers the wished time.  Each
+    request is looked at alone, so two guests may be offered the same venue.  Returns seq,
+    reservation_id, venue_kind, asked_venue_id, offered_venue_id and offered_capacity, the
+    last two NULL if no venue fits."""
+    db = open_db(spark, root)
+    decided = materialize(booking_decisions(db))
+    found = alternatives.smallest_free_venues(
+        decided.where("rule = 'conflict'").select("seq", "reservation_id", "venue_kind", "venue_id",
+                                                  "date_time", "number_of_persons"),
+        decided.where("status = 'accepted'"), _venues(db))
+    return found.select("seq", "reservation_id", "venue_kind",
+                        F.col("venue_id").alias("asked_venue_id"), "offered_venue_id",
+                        "offered_capacity")
+
+
+def over_capacity_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted bookings whose party exceeds the capacity of the venue."""
+    db = open_db(spark, root)
+    return (admitted_bookings(db).join(_venues(db), ["venue_kind", "venue_id"])
             .where(F.col("number_of_persons") > F.col("capacity"))
             .select("seq", "venue_kind", "venue_id", "number_of_persons", "capacity"))
 
