@@ -75,11 +75,11 @@ def validate_table(name: str, raw: DataFrame, accepted: dict[str, DataFrame]) ->
 
 
 def validate_database(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Validate the ten tables, parents first; each result is checkpointed so a
-    child's references meet a materialized parent."""
+    """Validate the given tables, parents first; each result is checkpointed so a
+    child's references meet a materialized parent.  ``raw`` holds the parents of each."""
     accepted: dict[str, DataFrame] = {}
     decided: dict[str, DataFrame] = {}
-    for name in DATABASE_TABLES:
+    for name in filter(raw.__contains__, DATABASE_TABLES):
         checked = validate_table(name, raw[name], accepted).checkpoint()
         decided[name] = checked
         accepted[name] = checked.where(F.col("rule").isNull())

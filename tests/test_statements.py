@@ -4,11 +4,11 @@ import pytest
 
 from frames import diff, duck_connect, duck_rows, normalized, spark_rows
 from maitred.plans import (admission, billing, bookings, checks, ingest, loading, people,
-                           products, registry, statement_names, statement_sql)
+                           products, rebuild, registry, statement_names, statement_sql)
 
 JOBS = {}
 for module in (admission, billing, bookings, checks, ingest, loading, people, registry,
-               products):
+               products, rebuild):
     for name in statement_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
