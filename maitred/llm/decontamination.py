@@ -1,71 +1,100 @@
 """Finding benchmark passages in documents by latent semantic retrieval.
 
-Benchmark items are TF-IDF vectors over their own words, with document frequencies
-counted over all documents.  A randomised SVD, whose products are summed by Spark over
-the items, gives the latent directions.  Every document is read in overlapping windows
-of 64 words; windows whose cosine to an item is high enough are candidates.  A candidate
-is confirmed if the longest common subsequence of the item's words and the text around
-the window covers most of the item, or a good part of it with the item's answer.  Items
-without an ``answer`` have their last words as answer.
-
-Items are indexed in blocks of at most as many items as there are latent directions, so
-an item keeps its full length in them.  A passage that many documents copy makes its own
-words frequent, so items of frequent words have blocks where all words weigh the same.  Several blocks share one reading of the documents
-and one count of document frequencies; a larger benchmark takes several readings, so what
-a task holds doesn't grow with it.  Null and empty texts match nothing;
-repeated documents and items are each reported.  Case and punctuation don't count.
+Benchmark items are TF-IDF vectors over their own words, with document frequencies counted
+over all documents.  A randomised SVD, whose products Spark sums over the items, gives
+latent directions, at most half as many as there are items.  Every document is read in
+overlapping windows, and windows near an item in these directions are candidates.  A
+candidate is confirmed if the longest common subsequence of the item's words and the text
+around the window covers most of the item, or a good part of it with the item's answer.
+Items without an ``answer`` have their last words as answer.
+
+A passage that many documents copy makes its own words frequent, so no word weighs less than
+a quarter of the mean.  Items of more than 64 words are searched in pieces, and those of up
+to 24 words in shorter windows.  Items of under 10 words are too short to compare; they are
+looked up as they are.  A larger benchmark takes several readings of the documents, so what
+a task holds doesn't grow with it.
+
+Null and empty texts match nothing; repeated documents and items are each reported.  Case
+and punctuation don't count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maitred.llm.words import PLAIN, Texts, Vocabulary, map_texts, narrow, slices
+from maitred.llm.words import PLAIN, Texts, Vocabulary, gram_codes, map_texts, narrow, slices
 
-#: Items searched in one reading of the documents, and in one block.
+#: Items searched in one reading of the documents.
 SCAN_ITEMS = 2000
 RANK = 256
-STEP = 32
-MIN_COSINE = 0.35
-#: Share of the documents above which a word, and an item that many copy, is frequent.
-FREQUENT = 0.01
+#: Items handled by one task of the decomposition.
+TASK_ITEMS = 256
+BLOCK_WORDS = 16
+PIECE_WORDS = 64
+#: Pieces of up to this many words are compared with windows of two blocks, others of four.
+SHORT_PIECE = 24
+LEAST_COMPARED = 10
+MIN_COSINE = 0.6
+LEAST_WEIGHT = 0.25
 COMMON_WORDS = 0.8
 PART_WORDS = 0.6
 ANSWER_WORDS = 8
 
 
+def plain_words(texts: pa.Array) -> Texts:
+    """The words of texts without case and ASCII punctuation."""
+    return Texts(pc.utf8_lower(texts.cast(pa.large_string())), PLAIN)
+
+
 def item_words(texts: list[str | None]) -> list[np.ndarray]:
-    read = Texts(pa.array(texts, pa.string()), PLAIN)
+    read = plain_words(pa.array(texts, pa.string()))
     codes = read.codes()
     return [codes[a:b] for a, b in zip(read.bounds, read.bounds[1:])]
 
 
-@dataclass
-class Block:
-    """At most RANK items: their places in the index, the vocabulary with its weights, the
-    latent vector of each term and of each item."""
-
-    items: np.ndarray
-    vocabulary: Vocabulary
-    weights: np.ndarray
-    other: float
-    terms: np.ndarray
-    vectors: np.ndarray
-
-
 @dataclass
 class PassageIndex:
-    """Items searched together: their ids, words, answers and blocks."""
+    """Items searched together: their ids, words and answers; the pieces to compare, with the
+    item of each; the vocabulary with each term's weighted directions, and the pieces'
+    vectors."""
 
     ids: list[int]
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    blocks: list[Block]
+    pieces: list[np.ndarray]
+    owner: np.ndarray
+    vocabulary: Vocabulary
+    terms: np.ndarray
+    vectors: np.ndarray
+
+    @cached_property
+    def holds(self) -> np.ndarray:
+        """Pieces x terms: whether the piece has the term."""
+        out = np.zeros((len(self.pieces), len(self.vocabulary.codes)), bool)
+        for k, words in enumerate(self.pieces):
+            out[k, self.vocabulary.find(words)[1]] = True
+        return out
+
+    @cached_property
+    def places(self) -> list[dict[int, int]]:
+        return [word_places(words) for words in self.words]
+
+    @cached_property
+    def short(self) -> dict[int, dict[int, list[int]]]:
+        """Items too short to compare, by length and code."""
+        out: dict[int, dict[int, list[int]]] = {}
+        for k, words in enumerate(self.words):
+            if 0 < len(words) < LEAST_COMPARED:
+                code = int(gram_codes(words, len(words))[0])
+                out.setdefault(len(words), {}).setdefault(code, []).append(k)
+        return out
 
 
 def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
@@ -76,7 +105,7 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.nd
         seen, rows = np.zeros(size, np.int64), 0
         for batch in batches:
             for part in slices(batch):
-                texts = Texts(part.column("text"), PLAIN)
+                texts = plain_words(part.column("text"))
                 at, term = vocabulary.find(texts.codes())
                 pairs = np.unique(texts.rows()[at] * size + term)
                 seen += np.bincount(pairs % size, minlength=size)
@@ -97,8 +126,8 @@ def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndar
     """Terms x rank: the leading right singular vectors of the TF-IDF matrix A of items,
     given by the codes of their words.
 
-    Each pass sums A'(A Q) over the items; two passes with a random start give the range,
-    and the small matrix Q'(A'A Q) its directions."""
+    Each pass sums A'(A Q) over the items; passes with a random start give the range, and
+    the small matrix Q'(A'A Q) its directions."""
     size = len(vocabulary.codes)
 
     def product(basis: np.ndarray) -> np.ndarray:
@@ -120,48 +149,36 @@ def latent_directions(items: DataFrame, vocabulary: Vocabulary, weights: np.ndar
         return whole
 
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((size, min(rank, size))))[0]
-    basis = np.linalg.qr(product(basis))[0]
+    for _ in range(2):
+        basis = np.linalg.qr(product(basis))[0]
     small = basis.T @ product(basis)
     values, turn = np.linalg.eigh((small + small.T) / 2)
     return (basis @ turn[:, values > 1e-9 * max(values.max(initial=0), 1e-9)]).astype(np.float32)
 
 
-def build_block(spark: SparkSession, items: np.ndarray, words: list[np.ndarray],
-                vocabulary: Vocabulary, weights: np.ndarray) -> Block:
-    """Index ``items`` with these ``words``, whose weights are among those of ``vocabulary``."""
-    own = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
-    weights = weights[vocabulary.find(own.codes)[1]]
-    rows = spark.createDataFrame([(w.tobytes(),) for w in words],
-                                 "words binary").coalesce(1)
-    terms = latent_directions(rows, own, weights, len(words))
-    vectors = np.zeros((len(words), terms.shape[1]), np.float32)
-    for k, w in enumerate(words):
-        term = own.find(w)[1]
-        vectors[k] = weights[term] @ terms[term]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Block(items, own, weights, float(weights.mean()),
-                 terms * weights[:, None].astype(np.float32), vectors)
-
-
 def build_index(items: DataFrame, docs: DataFrame) -> PassageIndex:
     """Index benchmark items (item_id, text and maybe answer)."""
     rows = items.collect()
     words = item_words([r["text"] for r in rows])
     answers = (item_words([r["answer"] for r in rows]) if "answer" in items.columns
                else [w[-ANSWER_WORDS:] for w in words])
-    vocabulary = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *words]))
+    cut = [(k, piece) for k, w in enumerate(words) if len(w) >= LEAST_COMPARED
+           for piece in np.array_split(w, -(-len(w) // PIECE_WORDS))]
+    pieces = [piece for _, piece in cut]
+    vocabulary = Vocabulary(np.concatenate([np.zeros(1, np.uint64), *pieces]))
     counts, n_docs = document_frequencies(docs, vocabulary)
     weights = np.log((n_docs + 1) / (counts + 1)) + 1e-3
-    even = np.full(len(weights), weights.mean())
-    usual, copied = [], []
-    for k, w in enumerate(words):
-        if len(w):
-            often = counts[vocabulary.find(w)[1]] > FREQUENT * n_docs
-            (copied if often.mean() >= COMMON_WORDS else usual).append(k)
-    blocks = [build_block(docs.sparkSession, part, [words[k] for k in part], vocabulary, own)
-              for own, items in ((weights, usual), (even, copied)) if items
-              for part in np.array_split(items, -(-len(items) // RANK))]
-    return PassageIndex([r["item_id"] for r in rows], words, answers, blocks)
+    weights = np.maximum(weights, LEAST_WEIGHT * weights.mean())
+    frame = docs.sparkSession.createDataFrame([(w.tobytes(),) for w in pieces], "words binary")
+    terms = latent_directions(frame.repartition(-(-len(pieces) // TASK_ITEMS) or 1), vocabulary,
+                              weights, min(RANK, -(-len(pieces) // 2)))
+    terms *= weights[:, None].astype(np.float32)
+    vectors = np.zeros((len(pieces), terms.shape[1]), np.float32)
+    for k, w in enumerate(pieces):
+        vectors[k] = terms[vocabulary.find(w)[1]].sum(axis=0)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return PassageIndex([r["item_id"] for r in rows], words, answers, pieces,
+                        np.array([k for k, _ in cut], np.int64), vocabulary, terms, vectors)
 
 
 def word_places(words: np.ndarray) -> dict[int, int]:
@@ -187,68 +204,103 @@ def common_length(places: dict[int, int], n_words: int, text: list[int], least:
 
 def passages_found(column: pa.Array, index: PassageIndex) -> list[tuple[int, int, float, float]]:
     """(text, item, cosine, share of the item's words in common order) of confirmed matches."""
-    texts, found = Texts(column, PLAIN), {}
-    if len(texts.start):
-        codes, rows = texts.codes(), texts.rows()
-        for block in index.blocks:
-            search_block(texts, codes, rows, index, block, found)
+    texts = plain_words(column)
+    if not len(texts.start):
+        return []
+    codes, found = texts.codes(), {}
+    for size, items in index.short.items():
+        known = np.array(list(items), np.uint64)
+        grams = gram_codes(codes, size)
+        at = np.flatnonzero(np.isin(grams, known))
+        at = at[texts.words_left()[at] >= size]
+        for text, code in set(zip(texts.rows()[at].tolist(), grams[at].tolist())):
+            found |= {(text, item): (1.0, 1.0) for item in items[code]}
+    if len(index.pieces):
+        for text, item, start, size, cosine in candidates(texts, codes, index):
+            if (text, item) not in found:
+                share = confirmed(texts, codes, index, text, item, start, size)
+                if share:
+                    found[text, item] = min(1.0, cosine), share
     return [(*key, *value) for key, value in found.items()]
 
 
-def search_block(texts: Texts, codes: np.ndarray, rows: np.ndarray, index: PassageIndex,
-                 items: Block, found: dict[tuple[int, int], tuple[float, float]]) -> None:
-    """Add the confirmed matches of a block's items to ``found``: (text, item) with the
-    highest cosine and the share of the item's words there."""
-    places = {item: word_places(index.words[item]) for item in items.items}
-    at, term = items.vocabulary.find(codes)
-    # Blocks of STEP words; a window is a block and the next one of the same text.
-    per_text = -(-texts.n_words // STEP)
-    first_block = np.concatenate([[0], np.cumsum(per_text)])
-    block_of = first_block[rows] + (np.arange(len(codes)) - texts.bounds[rows]) // STEP
-    n_blocks = first_block[-1]
-    text_of = np.repeat(np.arange(len(per_text)), per_text)
-    known = np.bincount(block_of[at], items.weights[term] ** 2, n_blocks)
-    count = np.bincount(block_of, minlength=n_blocks) - np.bincount(block_of[at], minlength=n_blocks)
-    mass = known + count * items.other ** 2
-    follows = np.append(text_of[1:] == text_of[:-1], False)
-    joined = lambda x: x + np.where(follows, np.append(x[1:], 0), 0)
-    known, mass = joined(known), joined(mass)
-    # No cosine exceeds the share of the weight that lies on known terms.
-    likely = np.flatnonzero(known > MIN_COSINE ** 2 * mass)
-    needed = np.zeros(n_blocks + 1, bool)
-    needed[likely] = needed[likely + 1] = True
-    use = needed[block_of[at]]
-    at, term = at[use], term[use]
-    for a in range(0, len(likely), 4096):
-        windows = likely[a:a + 4096]
-        low, high = np.searchsorted(block_of[at], [windows[0], windows[-1] + 2])
-        held, place = np.unique(block_of[at[low:high]], return_inverse=True)
-        opens = np.flatnonzero(np.diff(place, prepend=-1))
-        sums = np.zeros((len(held) + 1, items.terms.shape[1]), np.float32)
-        for b in range(0, len(opens), 512):  # bounds the gathered vectors
-            cut = opens[b:b + 512]
-            end = opens[b + 512] if b + 512 < len(opens) else high - low
-            sums[b:b + len(cut)] = np.add.reduceat(items.terms[term[low + cut[0]:low + end]],
-                                                   cut - cut[0])
-        where = lambda x: np.where(np.isin(x, held), np.searchsorted(held, x), len(held))
-        vectors = sums[where(windows)] + np.where(follows[windows], 1, 0)[:, None] * sums[
-            where(windows + 1)]
-        cosines = vectors @ items.vectors.T / np.sqrt(mass[windows])[:, None]
-        for w, own in zip(*np.nonzero(cosines >= MIN_COSINE)):
-            item = items.items[own]
-            block, text = windows[w], text_of[windows[w]]
-            start = texts.bounds[text] + (block - first_block[text]) * STEP
-            n_words, n_answer = len(index.words[item]), len(index.answers[item])
-            reach = max(STEP, n_words)
-            around = codes[max(texts.bounds[text], start - reach):
-                           min(texts.bounds[text + 1], start + 2 * STEP + reach)].tolist()
-            share = common_length(places[item], n_words, around, PART_WORDS * n_words) / n_words
-            if share >= COMMON_WORDS or share >= PART_WORDS and n_answer and common_length(
-                    word_places(index.answers[item]), n_answer, around,
-                    COMMON_WORDS * n_answer) >= COMMON_WORDS * n_answer:
-                key = (int(text), int(item))
-                found[key] = max(found.get(key, (0.0, 0.0)),
-                                 (min(1.0, float(cosines[w, own])), share))
+def block_vectors(at: np.ndarray, term: np.ndarray, block: np.ndarray, n_blocks: int,
+                  terms: np.ndarray) -> np.ndarray:
+    """The summed directions of the known words of each block, and three empty blocks."""
+    out = np.zeros((n_blocks + 3, terms.shape[1]), np.float32)
+    opens = np.flatnonzero(np.diff(block, prepend=-1))
+    for k in range(0, len(opens), 2048):  # bounds the gathered vectors
+        cut = opens[k:k + 2048]
+        end = opens[k + 2048] if k + 2048 < len(opens) else len(at)
+        out[block[cut]] = np.add.reduceat(terms[term[cut[0]:end]], cut - cut[0])
+    return out
+
+
+def candidates(texts: Texts, codes: np.ndarray,
+               index: PassageIndex) -> list[tuple[int, int, int, int, float]]:
+    """(text, item, first word, words, cosine) of windows that are near a piece of an item
+    and, with their surroundings, have enough of its words; the nearest first."""
+    at, term = index.vocabulary.find(codes)
+    rows = texts.rows()[at]
+    per_text = -(-texts.n_words // BLOCK_WORDS)
+    first = np.concatenate([[0], np.cumsum(per_text)])
+    block = first[rows] + (at - texts.bounds[rows]) // BLOCK_WORDS
+    n_blocks, text = int(first[-1]), np.append(np.repeat(np.arange(len(per_text)), per_text), [-1] * 3)
+    single = block_vectors(at, term, block, n_blocks, index.terms)
+    known = np.searchsorted(block, np.arange(n_blocks + 1))
+    length = np.array([len(p) for p in index.pieces])
+    # Windows of one text are neighbours, so each is a sum of shifted blocks.
+    windows, out = single[:n_blocks].copy(), []
+    for size in range(1, 4):
+        windows += single[size:n_blocks + size] * (text[size:n_blocks + size]
+                                                   == text[:n_blocks])[:, None]
+        pieces = np.flatnonzero({1: length <= SHORT_PIECE, 3: length > SHORT_PIECE}.get(size, []))
+        for a in range(0, n_blocks if len(pieces) else 0, 4096):
+            part = windows[a:a + 4096]
+            near = part @ index.vectors[pieces].T
+            near /= np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+            row, piece = np.nonzero(near >= MIN_COSINE)
+            cosine, row, piece = near[row, piece], row + a, pieces[piece]
+            low = np.maximum(row - 2, first[text[row]])
+            high = np.minimum(row + size + 3, first[text[row] + 1])
+            enough = words_held(index, term, piece, known[low], known[high]) >= (
+                PART_WORDS * length[piece])
+            row, piece = row[enough], piece[enough]
+            start = texts.bounds[text[row]] + (row - first[text[row]]) * BLOCK_WORDS
+            out += zip(text[row].tolist(), index.owner[piece].tolist(), start.tolist(),
+                       [BLOCK_WORDS * (size + 1)] * len(row), cosine[enough].tolist())
+    return sorted(out, key=lambda c: -c[4])
+
+
+def words_held(index: PassageIndex, term: np.ndarray, piece: np.ndarray, low: np.ndarray,
+               high: np.ndarray) -> np.ndarray:
+    """How many of the known words from ``low`` to ``high`` each piece has."""
+    out = np.zeros(len(piece), np.int64)
+    for k in range(0, len(piece), 8192):
+        part = slice(k, k + 8192)
+        length = high[part] - low[part]
+        ends = np.cumsum(length)
+        place = np.arange(ends[-1]) + np.repeat(low[part] - (ends - length), length)
+        held = np.cumsum(index.holds[np.repeat(piece[part], length), term[place]])
+        held = np.concatenate([[0], held])
+        out[part] = held[ends] - held[ends - length]
+    return out
+
+
+def confirmed(texts: Texts, codes: np.ndarray, index: PassageIndex, text: int, item: int,
+              start: int, size: int) -> float:
+    """The share of the item's words that the text around a window has in their order, or 0
+    if it is too small."""
+    n_words, answer = len(index.words[item]), index.answers[item]
+    reach = max(2 * BLOCK_WORDS, n_words)
+    around = codes[max(texts.bounds[text], start - reach):
+                   min(texts.bounds[text + 1], start + size + reach)].tolist()
+    share = common_length(index.places[item], n_words, around, PART_WORDS * n_words) / n_words
+    least = COMMON_WORDS * len(answer)
+    if share >= COMMON_WORDS or share >= PART_WORDS and len(answer) and common_length(
+            word_places(answer), len(answer), around, least) >= least:
+        return share
+    return 0.0
 
 
 def item_parts(benchmark: DataFrame, size: int = SCAN_ITEMS) -> list[DataFrame]:

@@ -217,6 +217,15 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
         (k, k // 3 % 20) for k in range(1, 1500, 30)}
 
 
+def test_items_of_any_length_are_found(spark):
+    for size in (6, 8, 10, 30, 300, 800):
+        docs, items = planted_passages(spark, 100, 400, lambda k: [k] if k < 100 else [],
+                                       (size, size + 1))
+        found = leaks_in(docs, items)
+        assert len(found & {(k, k) for k in range(100)}) >= 95, size
+        assert len(found) <= 105, size
+
+
 def test_licences_are_told_apart(spark, docs):
     rows = [(1, "some words\nReleased under the MIT License.\nmore"), (2, "Licensed under CC BY-NC 4.0."),
             (3, "All rights reserved."), (4, None), (5, "the terms of trade and public work"),
