@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from maitred.llm.fm_index import FMIndex
 from maitred.llm.words import Texts, gram_codes, map_texts, mixed
-from maitred.session import materialize
+from maitred.session import run_folder
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 6
@@ -79,6 +79,14 @@ def segments(texts: Texts, size: int, frequent: np.ndarray) -> dict[str, np.ndar
             "body": sequence_codes(codes, start, start + windows + size - 1).view(np.int64)}
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from a table in the shared folder.  Segments repeat
+    their columns' values, so a table takes a third of a checkpoint's space."""
+    path = run_folder(df.sparkSession, "substring_dedup")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     return docs.select(F.xxhash64("doc_id", text).alias("row_key"), "doc_id", text.alias("text"))
@@ -100,7 +108,7 @@ def corpus_segments(docs: DataFrame, size: int, frequent: np.ndarray) -> DataFra
 
 def frequent_anchors(docs: DataFrame, size: int) -> np.ndarray:
     """Word sequences that anchor more than FREQUENT of all segments, in order."""
-    counts = materialize(corpus_segments(docs, size, np.zeros(0, np.uint64))
+    counts = _stored(corpus_segments(docs, size, np.zeros(0, np.uint64))
                          .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     top = counts.where(F.col("n") > max(100, total * FREQUENT)).select("anchor").toPandas()
@@ -167,8 +175,8 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     frequent = frequent_anchors(docs, size)
     found = corpus_segments(docs, size, frequent)
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = materialize(found.join(again.select("anchor"), "anchor", "left_semi"))
-    distinct = materialize(shared.groupBy("anchor", "body").agg(
+    shared = _stored(found.join(again.select("anchor"), "anchor", "left_semi"))
+    distinct = _stored(shared.groupBy("anchor", "body").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "first", "windows")).alias("source")))
     words = distinct.agg(F.sum(F.col("source.windows") + size)).first()[0] or 0
     spans = repeated_spans(segment_words(docs, distinct, size), 1 + words // SHARD_WORDS, size)
