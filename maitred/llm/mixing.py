@@ -99,12 +99,11 @@ def choose_documents(docs: DataFrame, levels: Sequence[str] = LEVELS,
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The chosen documents with all their columns, each as often as it is to be read."""
-    chosen = (choose_documents(docs, **options).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("_copies")))
-    columns = [F.col(f"docs.`{c}`") for c in docs.columns]
-    return (docs.alias("docs").join(chosen, F.col("docs.doc_id").eqNullSafe(F.col("_id")))
-            .select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-            .drop("_copy"))
+    chosen = (choose_documents(docs, **options).groupBy("doc_id")
+              .agg(F.max("copies").alias("copies")).alias("chosen"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).alias("docs")
+    return (rows.join(chosen, F.col("docs.doc_id").eqNullSafe(F.col("chosen.doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -55,7 +55,8 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit code of the shingle set, and the signature."""
+    """doc_id, a code of the text, n_shingles, a 128-bit code of the shingle set, and the
+    signature."""
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         texts = Texts(part.column("text"), LOWER)
@@ -74,13 +75,14 @@ def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
                 least = np.minimum.reduceat(values * factor, bounds[filled])
                 signature[filled, j] = least & np.uint64(0xFFFF)
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(per_row(new, bounds)),
+            [part.column("doc_id"), part.column("text_code"), pa.array(per_row(new, bounds)),
              *[pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums],
              pa.array([row.tobytes() for row in signature], pa.binary())],
-            ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+            ["doc_id", "text_code", "n_shingles", "set_a", "set_b", "signature"])
 
-    return map_texts(narrow(docs), work, "doc_id bigint, n_shingles bigint, set_a bigint, "
-                                         "set_b bigint, signature binary")
+    return map_texts(narrow(docs).withColumn("text_code", F.xxhash64("text")), work,
+                     "doc_id bigint, text_code bigint, n_shingles bigint, set_a bigint, "
+                     "set_b bigint, signature binary")
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -233,12 +235,19 @@ def split_families(grouped: DataFrame, found: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and
     kept (it is the document's own) for every document."""
+    return judged_documents(docs, shingle_words, percent).drop("text_code")
+
+
+def judged_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with a code of each document's text."""
     profiles = materialize(shingle_profiles(docs, shingle_words))
     sets = ["set_a", "set_b", "n_shingles"]
     usable = profiles.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*sets).agg(F.min("doc_id").alias("class_id"))
-    heads = materialize(usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id",
-                                    "left_semi").select("doc_id", "n_shingles", "signature"))
+    # With several texts under one doc_id, only the one of the class stands for it.
+    heads = materialize(usable.join(classes.withColumnRenamed("class_id", "doc_id"),
+                                    ["doc_id", *sets], "left_semi")
+                        .select("doc_id", "n_shingles", "signature"))
     keys = index_keys(heads)
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
               .where("a < last").drop("last"))
@@ -249,25 +258,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = components(links)
     split = materialize(split_families(grouped, found))
     members = (split.join(heads.select("doc_id", "n_shingles"), "doc_id")
-               .join(shingle_sets(docs.join(split.select(F.col("doc_id").alias("_id")),
-                                            F.col("doc_id").cast("bigint") == F.col("_id"),
-                                            "left_semi"), shingle_words), "doc_id"))
+               .join(shingle_sets(narrow(docs).join(split.select("doc_id"), "doc_id", "left_semi"),
+                                  shingle_words), "doc_id"))
     later = materialize(family_links(materialize(members), percent))
     if not later.isEmpty():
         found = components(links.union(later))
     classes = (classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
                .select(*sets, F.coalesce("component", "class_id").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (profiles.select("doc_id", *sets).join(classes, sets, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+    return (profiles.select("doc_id", "text_code", *sets).join(classes, sets, "left")
+            .select("doc_id", "text_code", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, with all its columns."""
-    judged = near_duplicates(docs, shingle_words, percent)
-    gone = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("bigint") == gone["_gone"], "left_anti")
+    """One document of each component, with all its columns.  Rows that are equal in doc_id
+    and text are one document; another text under the same doc_id is judged by itself."""
+    gone = (judged_documents(docs, shingle_words, percent).where(~F.col("kept"))
+            .select("doc_id", "text_code").distinct())
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("text_code"),
+                       F.struct("*").alias("row"))
+    return rows.join(gone, ["doc_id", "text_code"], "left_anti").select("row.*")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
