@@ -4,6 +4,11 @@ Each stage takes (spark, docs, folder with the other tables) and returns the doc
 it keeps, with their columns; the last adds each document's shard.  ``run`` writes every
 stage's result to the session's shared work folder and reads it back for the next, so a
 lost executor never repeats earlier stages.
+
+Null texts count as empty: the quality rules reject them.  Rows equal in doc_id and text are
+one document and stay or go together, as do rows with one doc_id in the source mixture.
+Tables without rows give results without rows.  Further columns of documents, whatever their
+names, are kept as they are.
 """
 
 from __future__ import annotations
@@ -35,8 +40,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Most of the tokens, by the target weights of domains, languages and sources; each
     document is read at most once."""
-    named = docs.withColumn("domain", mixing.source_domain(F.col("source")))
-    return mixing.mixed_documents(named, share=0.8, epochs=1).select(*docs.columns)
+    named = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"),
+                        mixing.source_domain(F.col("source")).alias("domain"))
+    return mixing.mixed_documents(named, share=0.8, epochs=1).select("row.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
