@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maitred.operators import checks
+from maitred.operators.repairs import suggest_repairs
 from maitred.plans.common import open_db
-from maitred.schema import DATABASE_TABLES
+from maitred.schema import DATABASE_TABLES, REFERENCES
 
 
 def _tables(db) -> dict[str, DataFrame]:
@@ -43,3 +45,14 @@ def check_single_venue(spark: SparkSession, root: str) -> DataFrame:
 def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Text values longer than their declared column length."""
     return checks.check_type_bounds(_tables(open_db(spark, root)))
+
+
+def suggest_reference_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Existing person and product ids that each broken reference may be a typing error for."""
+    tables = _tables(open_db(spark, root))
+    text = [r for r in REFERENCES if r.parent_column in ("person_id", "product_id")]
+    broken = checks.check_foreign_keys(tables).where(
+        F.col("reference").isin([r.name for r in text]))
+    return suggest_repairs(broken, checks.union_all(
+        [tables[r.parent].select(F.lit(r.name).alias("reference"),
+                                 F.col(r.parent_column).alias("candidate")) for r in text]))
