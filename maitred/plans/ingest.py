@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from maitred.functions import line_value
 from maitred.operators import ingest
 from maitred.operators.keys import in_ranges, number_in_order
+from maitred.operators.tab_limit import limit_lines
 from maitred.plans.common import open_db
 from maitred.session import materialize, run_folder
 from maitred.sources import TableStore, messages
@@ -116,6 +117,31 @@ def ingest_order_items(spark: SparkSession, root: str,
                     .alias("lines_accepted")))
 
 
+def enforce_tab_limit(spark: SparkSession, root: str, max_total: str = "99999999.99",
+                      store_root: str | None = None) -> DataFrame:
+    """Add order lines to their tabs in arrival order, but reject each line that would take
+    a tab's total beyond ``max_total``, the most that its column can hold.
+
+    Appends the accepted lines, quarantines the others with their rule and writes the tabs
+    with their new totals; lines applied to the store before are skipped.  Returns one row
+    per message: seq, tab_id, status, rule, total_after."""
+    db = open_db(spark, root)
+    store = _store(spark, "enforce_tab_limit", store_root)
+    batch, stored, tab = db.order_item, None, ingest.starting_tabs(db.tab)
+    if store.has("tab"):
+        stored, tab = store.read("order_item"), store.read("tab")
+        batch = _not_applied(store, batch, "order_item")
+    lines = materialize(limit_lines(batch, db.tab_order, db.product, tab, max_total, stored))
+    accepted, columns = lines.where("status = 'accepted'"), ["order_id", "product_id", "quantity",
+                                                             "seq"]
+    store.commit({"order_item": accepted.select(*columns),
+                  "order_item_quarantine": lines.where("status = 'rejected'")
+                  .select(*columns, "rule"),
+                  "tab": ingest.accrue(tab, ingest.tab_deltas(accepted)).drop("lines_accepted")},
+                 label="enforce_tab_limit", append=("order_item", "order_item_quarantine"))
+    return lines.select("seq", "tab_id", "status", "rule", "total_after")
+
+
 def apply_order_corrections(spark: SparkSession, root: str,
                             store_root: str | None = None) -> DataFrame:
     """Let a line sent again for the same order and product replace the quantity.
