@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from maitred.operators.loading import append_rows
+from maitred.plans.common import open_db
 from maitred.sources import apply_defaults, conform
 from maitred.sources.generate import generate_order_items, generate_orders
 
@@ -49,3 +50,14 @@ def test_append_rows_checks_against_current_tables(spark):
     got = sorted((r.tab_id, r.table_id, r.rule) for r in
                  append_rows("tab", batch, current).collect())
     assert got == [(1, 2, "pk"), (2, 1, "pk"), (2, 2, None), (3, 9, "fk"), (4, 1, "venue")]
+
+
+def test_a_large_table_is_read_in_small_parts(spark, tmp_path):
+    # Files of 40 MB in all, in row groups of about 1 MB.
+    rows = spark.range(0, 5_000_000, 1, 1).selectExpr(
+        "xxhash64(id) AS order_id", "'1' AS product_id", "CAST(1 AS INT) AS quantity",
+        "id AS seq")
+    rows.write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/order_item.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    parts = open_db(spark, str(tmp_path)).order_item.rdd.getNumPartitions()
+    assert parts >= 3 and spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
