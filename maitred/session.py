@@ -17,6 +17,7 @@ REQUIRED_CONF = {
     # Most jobs group messages by nearly unique keys, and a task keeps all its groups in
     # memory.  Tables compress well: 16 MB of a file can hold two million messages.
     "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
 

@@ -61,3 +61,4 @@ def test_a_large_table_is_read_in_small_parts(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     parts = open_db(spark, str(tmp_path)).order_item.rdd.getNumPartitions()
     assert parts >= 3 and spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
