@@ -1,9 +1,8 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
 Both tokenizers read the whole text.  Byte offsets where a token of each ends cut a text
-into groups, and all tokens of a group are linked.  Shared ends before a token that begins
-with a blank are anchors: they split a text into short windows, mostly words.  Windows come
-back again and again, so their alignment is remembered by their token ids.
+into groups, and all tokens of a group are linked.  The tokens of many texts are laid end to
+end, so their groups and links are found by a few array operations for all of them at once.
 
 How telling a link is shows in the number of documents that have it.  Documents are handled
 in chunks; each chunk lists its distinct links once, and only these lists are counted over
@@ -19,7 +18,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from array import array
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -41,8 +39,7 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Links remembered for windows in one worker process.
-MEMO_LINKS = 1_000_000
+#: Groups with more links than this repeat their ids, so these are counted first.
 LONG_GROUP = 64
 #: Links are numbered as id of the first tokenizer times this plus id of the second.
 IDS = 1 << 31
@@ -78,16 +75,10 @@ class Tokenizers:
             for k in range(self.second.get_piece_size())]
         self.first_size = np.array([len(t) for t in self.first_bytes])
         self.second_size = np.array([len(t) for t in self.second_bytes])
-        self.first_sizes, self.second_sizes = self.first_size.tolist(), self.second_size.tolist()
-        self.opens = np.array([t[:1] == b" " for t in self.first_bytes])
-
-        self._memo = Memo()
-
-    def memo(self) -> Memo:
-        """The windows aligned so far; a new start once they are too many."""
-        if len(self._memo.links) >= MEMO_LINKS:
-            self._memo = Memo()
-        return self._memo
+        # How a token is written within its group and as the last of its tokenizer there.
+        self.written = [b"%d%c" % (k, mark) for size, marks in (
+            (len(self.first_bytes), b",|"), (len(self.second_bytes), b",;"))
+            for k in range(size) for mark in marks]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both tokenizers, none if they don't spell the text."""
@@ -108,95 +99,45 @@ def tokenizers(byte_level: bytes, pieces: bytes) -> Tokenizers:
     return Tokenizers(byte_level, pieces)
 
 
-def align_window(a: list[int], b: list[int], a_size: list[int],
-                 b_size: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The groups of a window: runs of tokens between ends that both have."""
-    if len(a) == 1 or len(b) == 1:
-        return [(a, b)]
-    found, i, j, p, q = [], 0, 0, 1, 1
-    ahead = a_size[a[0]] - b_size[b[0]]
-    while True:
-        if ahead < 0:
-            ahead, p = ahead + a_size[a[p]], p + 1
-        elif ahead > 0:
-            ahead, q = ahead - b_size[b[q]], q + 1
-        else:
-            found.append((a[i:p], b[j:q]))
-            if p == len(a):
-                return found
-            i, j, p, q = p, q, p + 1, q + 1
-            ahead = a_size[a[i]] - b_size[b[j]]
-
-
-class Memo:
-    """Alignments of windows by their token ids: the groups as text, their number, and the
-    distinct links with how often each occurs, those of one window after the other."""
-
-    def __init__(self):
-        self.places: dict[tuple[bytes, bytes], int] = {}
-        self.text: list[bytes] = []
-        self.groups, self.links, self.times = array("q"), array("q"), array("q")
-        self.bounds = array("q", [0])
-
-    def add(self, key: tuple[bytes, bytes], both: Tokenizers) -> int:
-        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
-        found, text, links = align_window(a, b, both.first_sizes, both.second_sizes), [], {}
-        for left, right in found:
-            text.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            if len(left) * len(right) <= LONG_GROUP:
-                for x, y in product(left, right):
-                    links[x * IDS + y] = links.get(x * IDS + y, 0) + 1
-            else:  # a long group repeats its ids
-                for (x, n), (y, m) in product(Counter(left).items(), Counter(right).items()):
-                    links[x * IDS + y] = links.get(x * IDS + y, 0) + n * m
-        self.text.append(";".join(text).encode())
-        self.groups.append(len(found))
-        self.links.extend(links)
-        self.times.extend(links.values())
-        self.bounds.append(len(self.links))
-        self.places[key] = len(self.groups) - 1
-        return len(self.groups) - 1
-
-
 @dataclass
 class Aligned:
-    """Texts cut into windows: the tokens of each text, the text and the memo place of each
-    window, and where the windows of each text begin."""
+    """The tokens of many texts, one text after the other, and their groups: where these begin
+    and end among the tokens of either tokenizer, and where each text's groups begin and end."""
 
     n_a: np.ndarray
     n_b: np.ndarray
-    text: np.ndarray
-    window: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    a_cut: np.ndarray
+    b_cut: np.ndarray
     bounds: np.ndarray
 
-    def groups(self, memo: Memo) -> list[bytes]:
+    def groups(self, both: Tokenizers) -> list[bytes]:
         """The groups of each text, as ids: ``a1,a2|b1;a3|b2,b3``."""
-        parts = [memo.text[k] for k in self.window.tolist()]
-        return [b";".join(parts[a:b]) for a, b in zip(self.bounds.tolist(),
-                                                      self.bounds[1:].tolist())]
-
-
-def align_texts(texts: list[str | None], both: Tokenizers, memo: Memo) -> Aligned:
-    """Align every text; windows seen before are looked up."""
+        a, b = 2 * self.a.astype(np.int64), 2 * (self.b.astype(np.int64) + len(both.first_bytes))
+        a[self.a_cut[1:] - 1] += 1
+        b[self.b_cut[1:] - 1] += 1
+        row = np.empty(len(a) + len(b), np.int64)
+        row[np.arange(len(a)) + np.repeat(self.b_cut[:-1], np.diff(self.a_cut))] = a
+        row[np.arange(len(b)) + np.repeat(self.a_cut[1:], np.diff(self.b_cut))] = b
+        ends, written = np.cumsum(self.n_a + self.n_b).tolist(), both.written.__getitem__
+        return [b"".join(map(written, row[x:y].tolist()))[:-1] for x, y in zip([0, *ends], ends)]
+
+
+def align_texts(texts: list[str | None], both: Tokenizers) -> Aligned:
+    """The tokens and groups of every text."""
     tokens = [both.encode(text) for text in texts]
     n_a, n_b = (np.array([len(t[k]) for t in tokens], np.int64) for k in (0, 1))
     a, b = (np.concatenate([t[k] for t in tokens]) if tokens else np.zeros(0, np.uint32)
             for k in (0, 1))
+    # Both spell the same bytes, so the end of a text is an end of both as well.
     a_end, b_end = np.cumsum(both.first_size[a]), np.cumsum(both.second_size[b])
-    # Every text begins with a blank, so its end is an anchor as well.
-    anchor = np.append(both.opens[a[1:]], True)[:len(a)]
-    anchor &= np.isin(a_end, b_end, assume_unique=True)
-    a_cut = np.flatnonzero(anchor) + 1
-    b_cut = np.searchsorted(b_end, a_end[a_cut - 1]) + 1
-    a_ids, b_ids, known = a.tobytes(), b.tobytes(), memo.places
-    a_at, b_at = [0, *(4 * a_cut).tolist()], [0, *(4 * b_cut).tolist()]
-    window = np.empty(len(a_cut), np.int64)
-    for k, key in enumerate(zip(map(a_ids.__getitem__, map(slice, a_at, a_at[1:])),
-                                map(b_ids.__getitem__, map(slice, b_at, b_at[1:])))):
-        place = known.get(key)
-        window[k] = memo.add(key, both) if place is None else place
-    bounds = np.searchsorted(a_cut, np.concatenate([[0], np.cumsum(n_a)]), side="right")
-    return Aligned(n_a, n_b, np.repeat(np.arange(len(texts)), np.diff(bounds)), window, bounds)
+    in_a, in_b = np.zeros((2, 1 + int(a_end[-1]) if len(a) else 1), bool)
+    in_a[a_end] = in_b[b_end] = True
+    a_cut, b_cut = (np.concatenate([[0], np.flatnonzero(shared) + 1])
+                    for shared in (in_b[a_end], in_a[b_end]))
+    bounds = np.searchsorted(a_cut, np.concatenate([[0], np.cumsum(n_a)]))
+    return Aligned(n_a, n_b, a, b, a_cut, b_cut, bounds)
 
 
 def summed(where: np.ndarray, what: np.ndarray, size: int) -> np.ndarray:
@@ -206,25 +147,39 @@ def summed(where: np.ndarray, what: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def link_lists(texts: Aligned, memo: Memo) -> tuple[np.ndarray, ...]:
+def link_lists(texts: Aligned, both: Tokenizers) -> tuple[np.ndarray, ...]:
     """All distinct links; then for each text and distinct link in it: the text, the link's
     place and how often the text has it."""
-    used, local = np.unique(texts.window, return_inverse=True)
-    bounds = np.array(memo.bounds)
-    low, length = bounds[used], np.diff(bounds)[used]
-    begin = np.cumsum(length) - length
-    at = np.arange(length.sum()) + np.repeat(low - begin, length)
-    codes, place = np.unique(np.array(memo.links)[at], return_inverse=True)
-    times = np.array(memo.times)[at]
-    size = max(1, len(used))
-    pair, often = np.unique(texts.text * size + local, return_counts=True)
-    text, local = pair // size, pair % size
-    spread = np.repeat(np.arange(len(pair)), length[local])
-    at = np.arange(len(spread)) + np.repeat(begin[local] - (np.cumsum(length[local])
-                                                            - length[local]), length[local])
-    key, inverse = np.unique(text[spread] * max(1, len(codes)) + place[at], return_inverse=True)
-    return (codes, key // max(1, len(codes)), key % max(1, len(codes)),
-            summed(inverse, times[at] * often[spread], len(key)))
+    seconds = len(both.second_bytes)
+    all_links = len(both.first_bytes) * seconds
+    wide, high = np.diff(texts.a_cut), np.diff(texts.b_cut)
+    text = np.repeat(np.arange(len(texts.n_a)), np.diff(texts.bounds))
+    size = wide * high
+    long = np.flatnonzero(size > LONG_GROUP)
+    size[long] = 0
+    group = np.repeat(np.arange(len(size)), size)
+    nth = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
+    left, right = np.divmod(nth, high[group])
+    keys = (text[group] * all_links + texts.a[texts.a_cut[group] + left].astype(np.int64) * seconds
+            + texts.b[texts.b_cut[group] + right])
+    keys.sort()
+    begin = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, times = keys[begin], np.diff(begin, append=len(keys))
+    if len(long):
+        more = Counter()
+        for k in long.tolist():
+            a, b = (Counter(ids[cut[k]:cut[k + 1]].tolist())
+                    for ids, cut in ((texts.a, texts.a_cut), (texts.b, texts.b_cut)))
+            first = int(text[k]) * all_links
+            for (x, n), (y, m) in product(a.items(), b.items()):
+                more[first + x * seconds + y] += n * m
+        keys, place = np.unique(np.concatenate([keys, np.array(list(more), np.int64)]),
+                                return_inverse=True)
+        times = summed(place, np.concatenate([times, np.array(list(more.values()), np.int64)]),
+                       len(keys))
+    text, code = np.divmod(keys, all_links)
+    codes, place = np.unique(code, return_inverse=True)
+    return codes // seconds * IDS + codes % seconds, text, place, times
 
 
 def tokenizer_files(docs: DataFrame, folder: str | None):
@@ -247,10 +202,9 @@ def token_groups(docs: DataFrame, folder: str | None = None) -> DataFrame:
         both = tokenizers(*files.value)
         for batch in batches:
             for part in slices(batch):
-                memo = both.memo()
-                found = align_texts(part.column("text").to_pylist(), both, memo)
+                found = align_texts(part.column("text").to_pylist(), both)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(found.groups(memo), pa.binary())
+                    [part.column("doc_id"), pa.array(found.groups(both), pa.binary())
                      .cast(pa.string())], ["doc_id", "groups"])
 
     return narrow(docs).mapInArrow(run, "doc_id bigint, groups string")
@@ -267,16 +221,14 @@ def aligned_chunks(docs: DataFrame, folder: str | None) -> DataFrame:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch):
-                memo = both.memo()
-                found = align_texts(part.column("text").to_pylist(), both, memo)
-                codes, text, place, times = link_lists(found, memo)
+                found = align_texts(part.column("text").to_pylist(), both)
+                codes, text, place, times = link_lists(found, both)
                 n, chunk = part.num_rows, chunk + 1
                 bounds = pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32())
-                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in found.groups(memo)]
-                groups = np.array(memo.groups, np.int64)[found.window]
+                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in found.groups(both)]
                 yield pa.RecordBatch.from_pydict({
                     "chunk": np.full(n, chunk), "doc_id": part.column("doc_id"),
-                    "n_a": found.n_a, "n_b": found.n_b, "n_groups": summed(found.text, groups, n),
+                    "n_a": found.n_a, "n_b": found.n_b, "n_groups": np.diff(found.bounds),
                     "groups_sha256": digests,
                     "places": pa.ListArray.from_arrays(bounds, pa.array(place, pa.int32())),
                     "times": pa.ListArray.from_arrays(bounds, pa.array(times, pa.int64())),

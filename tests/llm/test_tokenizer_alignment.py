@@ -2,13 +2,16 @@
 
 import hashlib
 import os
+import random
+import time
 from collections import Counter, defaultdict
 
 import sentencepiece
 from tokenizers import Tokenizer
 
-from maitred.llm.tokenizer_alignment import (BYTE_LEVEL_FILE, PIECE_FILE, alignment_figures,
-                                             byte_symbols, token_groups)
+from maitred.llm.tokenizer_alignment import (BYTE_LEVEL_FILE, PIECE_FILE, Tokenizers,
+                                             align_texts, alignment_figures, byte_symbols,
+                                             link_lists, token_groups)
 
 # Made-up texts: markup, special tokens as plain text, scripts, blanks, replaced characters.
 TEXTS = ["The guest's table was booked twice.", "", None, " ", "a", "  two  blanks \t tab\n\nline",
@@ -75,3 +78,25 @@ def test_figures_and_groups_equal_those_found_token_by_token(spark):
 
 def test_no_documents_have_no_figures(spark):
     assert alignment_figures(spark.createDataFrame([], "doc_id bigint, text string")).isEmpty()
+
+
+def test_new_words_are_aligned_in_less_time_than_tokenizing_takes():
+    # Made-up words, hardly any of them twice.
+    pick = random.Random(5)
+    texts = [" ".join("".join(pick.choices("aeioubcdfgklmnprst", k=pick.randint(3, 9)))
+                      for _ in range(400)) for _ in range(300)]
+    both = Tokenizers(*(open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read()
+                        for name in (BYTE_LEVEL_FILE, PIECE_FILE)))
+
+    def seconds(work):
+        begin = time.process_time()
+        work()
+        return time.process_time() - begin
+
+    def align():
+        found = align_texts(texts, both)
+        link_lists(found, both)
+        found.groups(both)
+
+    encoding = min(seconds(lambda: [both.encode(text) for text in texts]) for _ in range(3))
+    assert min(seconds(align) for _ in range(3)) < 2 * encoding
