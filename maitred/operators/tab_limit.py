@@ -13,6 +13,9 @@ has, and a tab far from its limit after one.  Negative values can give room back
 costs further steps.  So after each step, one task per tab decides some open lines in turn: all
 of them if a range could hold them, else those in the tab's first open range.  A tab therefore
 never takes more steps than its lines have ranges.
+
+Most tabs can't reach the limit, even if all their lines counted.  There the usual rules
+decide alone, and one running sum per tab gives the totals without any step.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from maitred.session import materialize
 KEY = ["order_id", "product_id"]
 # A tab's lines, or those of one order and product, are spread over ranges of seq.
 SPOT = ["tab_id", "_bucket"]
+# Up to so many tabs near their limit are sent to every task.
+TABS_IN_MEMORY = 100_000
 
 
 def limit_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab: DataFrame,
@@ -44,8 +49,8 @@ def limit_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab:
     known = tab.select("tab_id", F.col("total_sum").cast(WIDE_MONEY).alias("_total")) \
         .dropDuplicates(["tab_id"])
     checked = check_lines(batch, tab_order, product, stored_lines)
-    ids = known.select("tab_id", F.col("tab_id").alias("_known"))
-    checked = checked.join(ids, "tab_id", "left").withColumn("tab_id", F.col("_known")).drop("_known")
+    checked = (checked.join(known.withColumn("_known", F.col("tab_id")), "tab_id", "left")
+               .withColumn("tab_id", F.col("_known")).drop("_known"))
     taken = F.lit(False)
     if stored_lines is not None:
         stored = stored_lines.select(*KEY).distinct().withColumn("_stored", F.lit(True))
@@ -55,11 +60,16 @@ def limit_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab:
     columns = [*KEY, "quantity", "seq", "tab_id", "price", "rule", "total_after"]
     decided = (checked.where(~limited).withColumn("total_after", F.lit(None).cast(WIDE_MONEY))
                .select(*columns))
-    lines = in_ranges(checked.where(limited)
-                      .withColumn("_value", line_value(F.col("quantity"), F.col("price"))),
-                      "seq", rows_per_range)
+    lines = checked.where(limited).withColumn("_value", line_value(F.col("quantity"), F.col("price")))
+    near = materialize(_near_limit(lines, F.lit(max_total).cast(WIDE_MONEY), rows_per_range))
+    if near.count() <= TABS_IN_MEMORY:
+        near = F.broadcast(near)
+    decided = decided.unionByName(
+        _running_totals(lines.join(near, "tab_id", "left_anti")).select(*columns))
+    lines = in_ranges(materialize(lines.join(near, "tab_id", "left_semi").drop("_total")), "seq",
+                      rows_per_range)
     totals = known
-    while True:
+    while not lines.isEmpty():
         step = materialize(_step(lines, totals, F.lit(max_total).cast(WIDE_MONEY)))
         open_ = F.coalesce(F.col("seq") > F.col("_stop.seq"), F.lit(False))
         decided = decided.unionByName(step.where(~open_).select(*columns))
@@ -93,6 +103,24 @@ def limit_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame, tab:
                               .otherwise(F.lit("rejected")))
 
 
+def _near_limit(lines: DataFrame, top, max_lines: int) -> DataFrame:
+    """The tabs that their lines could take to the limit, or that have over ``max_lines``."""
+    most = F.abs("_total") + F.coalesce("_most", F.lit(0))
+    return (lines.groupBy("tab_id", "_total").agg(F.sum(F.abs("_value")).alias("_most"),
+                                                  F.count(F.lit(1)).alias("_lines"))
+            .where((F.col("_lines") > max_lines) | (most > top)).select("tab_id"))
+
+
+def _running_totals(lines: DataFrame) -> DataFrame:
+    """Lines with ``total_after``, the tab's total after each line that breaks no rule."""
+    so_far = Window.partitionBy("tab_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    counts, value = F.col("rule").isNull(), F.col("_value")
+    added = F.coalesce(F.sum(F.when(counts, value)).over(so_far), F.lit(0))
+    unpriced = F.max(counts & value.isNull()).over(so_far)
+    return lines.withColumn("total_after", F.when(
+        counts & ~unpriced, (F.col("_total") + added).cast(WIDE_MONEY)))
+
+
 def _in_turn(lines: DataFrame, max_total: str, schema) -> DataFrame:
     """Decide the lines of each tab one after the other."""
 

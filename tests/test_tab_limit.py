@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from maitred.operators import tab_limit
 from maitred.operators.tab_limit import limit_lines
 from maitred.plans.ingest import enforce_tab_limit
 from maitred.sources import TableStore
@@ -68,6 +69,25 @@ def test_lines_equal_a_row_by_row_model_with_a_tab_of_a_third_of_them(spark, see
     assert {r.seq: (r.tab_id, r.rule, r.total_after) for r in rows} == want
 
 
+def test_only_tabs_that_can_reach_the_limit_are_decided_in_steps(spark, monkeypatch):
+    prices = {"p1": Decimal(5), "p2": Decimal(7), "p3": None}
+    tabs = {1: Decimal(0), 2: Decimal(0), 3: None, 4: Decimal(10)}
+    orders = [(s, s, 1 + s % 4) for s in range(40)]
+    lines = [(s, s % 40, f"p{1 + s // 40 % 2}", 9 if s % 4 == 1 else 1) for s in range(120)]
+    lines.append((120, 3, "p3", 1))
+    step, seen = tab_limit._step, set()
+
+    def watched(rows, *others):
+        seen.update(r.tab_id for r in rows.select("tab_id").distinct().collect())
+        return step(rows, *others)
+
+    monkeypatch.setattr(tab_limit, "_step", watched)
+    rows = limit_lines(*frames(spark, lines, orders, prices, tabs), "300.00").collect()
+    want, _ = row_by_row(lines, orders, prices, tabs, Decimal(300))
+    assert {r.seq: (r.tab_id, r.rule, r.total_after) for r in rows} == want
+    assert seen == {2}
+
+
 def test_job_stores_lines_and_totals_once(spark, data_dir, store_dir):
     root = f"{data_dir}/odd"
     read = lambda name, *columns: [tuple(r) for r in spark.read.parquet(f"{root}/{name}.parquet")
