@@ -12,6 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from maitred.sources import TableStore, messages
 
 
+def arrived(batch: DataFrame) -> DataFrame:
+    """One row per message of a micro-batch.
+
+    Messages are dealt by ``seq`` before copies are dropped.  They are nearly all
+    different, so dropping copies where a file is read would keep a whole row group of
+    messages in the memory of one task."""
+    return messages(batch.repartition("seq"))
+
+
 class MessageStream:
     """Applies a batch operator to a stream of ``seq``-numbered messages.
 
@@ -45,12 +54,12 @@ class MessageStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state()
-        new = messages(batch)
+        new = arrived(batch)
         if self.store.has("_messages"):
             # Copies of messages seen in earlier micro-batches: the semi join
             # against the batch's seqs keeps the log from being shuffled whole.
             seen = (self.store.read("_messages").select("seq")
-                    .join(new.select("seq"), "seq", "left_semi"))
+                    .join(batch.select("seq"), "seq", "left_semi"))
             new = new.join(seen, "seq", "left_anti")
         new = new.checkpoint()
         lo = new.agg(F.min("seq"), F.max("seq")).first()
