stream_order_lines_to_tabs: deal order lines by order and product once

Symptom: While order lines stream in, each micro-batch moved its lines between tasks five to seven times, and the whole message log and all stored lines with it.
Evidence: On 4.8 million lines in four batches (0.05 GB of input) the query shuffled 710 MB and took 2125 CPU seconds a GB. The largest exchanges were the lines dealt anew for dropping copies, for finding repeats, and for joining both results.
Fix: Copies and repeats of a line share order and product, so one exchange by these serves both, and repeats come from a window instead of a grouping joined back. The message log is read only when a batch holds numbers that are not newer than the log. Lines per tab are counted per order before orders meet their tabs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2061 -> 1513 s, shuffle 7.67 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 228 -> 202 MB; at 6 GB of input CPU 8929 -> 6430 s, shuffle 47.36 -> 29.05 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 9.80 GB, longest task 60 -> 50 s, peak JVM execution memory of a task 353 -> 303 MB; with hot keys, at 1 GB of input CPU 1843 -> 1517 s, shuffle 6.76 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.59 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 371 -> 405 MB.

@@ -16,7 +16,7 @@ micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maitred.functions import line_value
@@ -89,28 +89,29 @@ def check_lines(batch: DataFrame, tab_order: DataFrame, product: DataFrame,
     product).  Adds ``rule``, ``status``, the order's ``tab_id`` and the
     current ``price``.
     """
-    lines = messages(batch)
+    key = ["order_id", "product_id"]
+    # Copies of a message and repeats of a line have the same order and product: dealt by
+    # these once, both are found without moving the lines again.  Whether the order and the
+    # product exist is the same for all lines of a key, so repeats don't depend on it.
+    lines = messages(batch.repartition(*key))
+    first = F.min(F.when(F.col("quantity").isNotNull(), F.col("seq"))).over(
+        Window.partitionBy(*key))
+    lines = lines.withColumn("_repeat", F.col("seq") > first)
+    if stored_lines is not None:
+        # A small batch is broadcast here, and the stored lines are not shuffled.
+        known = (stored_lines.select(*key).join(batch.select(*key), key, "left_semi")
+                 .distinct().withColumn("_stored", F.lit(True)))
+        lines = (lines.join(known, key, "left")
+                 .withColumn("_repeat", F.col("_repeat") | F.col("_stored").isNotNull())
+                 .drop("_stored"))
     orders = order_tabs(tab_order).withColumn("_order_ok", F.lit(True))
     menu = product.select("product_id", "price", F.lit(True).alias("_product_ok")) \
         .dropDuplicates(["product_id"])
     checked = lines.join(orders, "order_id", "left").join(menu, "product_id", "left")
     fk_bad = F.col("_order_ok").isNull() | F.col("_product_ok").isNull()
-    checked = materialize(checked.withColumn(
-        "rule", F.when(F.col("quantity").isNull(), F.lit("not_null"))
-        .when(fk_bad, F.lit("fk"))))
-    key = ["order_id", "product_id"]
-    first = (checked.where(F.col("rule").isNull()).groupBy(*key)
-             .agg(F.min("seq").alias("_first_seq")))
-    checked = checked.join(first, key, "left")
-    pk_bad = F.col("seq") > F.col("_first_seq")
-    if stored_lines is not None:
-        known = (stored_lines.select(*key)
-                 .join(lines.select(*key).distinct(), key, "left_semi")
-                 .distinct().withColumn("_stored", F.lit(True)))
-        checked = checked.join(known, key, "left")
-        pk_bad = pk_bad | F.col("_stored").isNotNull()
     checked = checked.withColumn(
-        "rule", F.when(F.col("rule").isNull() & pk_bad, F.lit("pk")).otherwise(F.col("rule")))
+        "rule", F.when(F.col("quantity").isNull(), F.lit("not_null"))
+        .when(fk_bad, F.lit("fk")).when(F.col("_repeat"), F.lit("pk")))
     return (checked.withColumn("status", F.when(F.col("rule").isNull(), F.lit("accepted"))
                                .otherwise(F.lit("rejected")))
             .select("order_id", "product_id", "quantity", "seq", "tab_id", "price", "status",
@@ -127,6 +128,15 @@ def tab_deltas(accepted_lines: DataFrame) -> DataFrame:
                  F.max(F.col("price").isNull()).alias("_unpriced")))
 
 
+def lines_per_tab(lines: DataFrame, tab_order: DataFrame) -> DataFrame:
+    """Per tab: how many of ``lines`` belong to its orders (``lines_accepted``).
+
+    Lines are counted per order first, so an order is one row when it meets its tab."""
+    counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return (counts.join(order_tabs(tab_order), "order_id")
+            .groupBy("tab_id").agg(F.sum("_lines").alias("lines_accepted")))
+
+
 def accrue(tab: DataFrame, deltas: DataFrame) -> DataFrame:
     """Add per-tab deltas to the stored totals.
 

@@ -54,15 +54,15 @@ class MessageStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state()
-        new = arrived(batch)
-        if self.store.has("_messages"):
-            # Copies of messages seen in earlier micro-batches: the semi join
-            # against the batch's seqs keeps the log from being shuffled whole.
-            seen = (self.store.read("_messages").select("seq")
-                    .join(batch.select("seq"), "seq", "left_semi"))
-            new = new.join(seen, "seq", "left_anti")
-        new = new.checkpoint()
+        new = arrived(batch).checkpoint()
         lo = new.agg(F.min("seq"), F.max("seq")).first()
+        if None not in (lo[0], state["max_seq"]) and lo[0] <= state["max_seq"]:
+            # Only then can the log hold copies of these messages.  The semi join against
+            # the batch's seqs keeps the log from being shuffled whole.
+            seen = (self.store.read("_messages").select("seq")
+                    .join(new.select("seq"), "seq", "left_semi"))
+            new = new.join(seen, "seq", "left_anti").checkpoint()
+            lo = new.agg(F.min("seq"), F.max("seq")).first()
         if lo[0] is None and state["batch_id"] >= 0:
             return  # nothing new: a batch repeated after a restart, or only copies
         if lo[0] is None:

@@ -78,8 +78,7 @@ def order_lines_results(spark: SparkSession, store_root: str,
                         tab_order: DataFrame) -> DataFrame:
     """Per tab: the running total and the lines accepted by the stream."""
     store = TableStore(spark, store_root)
-    counts = (store.read("order_item").join(ingest.order_tabs(messages(tab_order)), "order_id")
-              .groupBy("tab_id").agg(F.count(F.lit(1)).alias("lines_accepted")))
+    counts = ingest.lines_per_tab(store.read("order_item"), messages(tab_order))
     return (store.read("tab").join(counts, "tab_id", "left")
             .select("tab_id", "total_sum",
                     F.coalesce(F.col("lines_accepted"), F.lit(0)).cast("bigint")

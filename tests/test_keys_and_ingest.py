@@ -1,6 +1,7 @@
 """Numbering, order and line ingest, restart and purge."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,6 +76,47 @@ def test_line_rules_and_accrual(spark):
     assert totals[1] == 10 and totals[2] is None and totals[3] is None
 
 
+def test_odd_lines_keep_their_rules(spark):
+    _, orders, product = _tables(spark)
+    batch = spark.createDataFrame([
+        (10, None, 1, 1), (None, "000000001", 1, 2),        # unknown product, unknown order
+        (99, "000000001", 1, 3), (99, "000000001", 2, 4),   # repeats of an unknown order
+        (11, "000000001", None, 5), (11, "000000001", 3, 6),  # the first has no quantity
+        (12, "000000001", 1, None), (12, "000000001", 2, 7),  # the first has no number
+        (12, "000000002", 1, 8), (12, "000000002", 1, 8), (12, "000000002", 4, 9),
+        (10, "000000002", 1, 10),                           # stored before
+    ], LINE_SCHEMA)
+    stored = spark.createDataFrame([(10, "000000002", 1, 0)] * 2, LINE_SCHEMA)
+    got = ingest.check_lines(batch, orders, product, stored).collect()
+    assert sorted((r.seq or 0, r.quantity, r.rule) for r in got) == [
+        (0, 1, None), (1, 1, "fk"), (2, 1, "fk"), (3, 1, "fk"), (4, 2, "fk"),
+        (5, None, "not_null"), (6, 3, None), (7, 2, None), (8, 1, None), (9, 4, "pk"),
+        (10, 1, "pk")]
+    assert ingest.check_lines(batch.limit(0), orders, product, stored).isEmpty()
+
+
+def test_lines_are_dealt_by_order_and_product_once(spark, tmp_path, capsys):
+    _, orders, product = _tables(spark)
+    spark.createDataFrame([(10, "000000001", 2, 1)], LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ingest.check_lines(spark.read.parquet(f"{tmp_path}/lines"), orders, product).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\w+, product_id", plan)) == 1
+
+
+def test_lines_per_tab_follow_the_first_message_of_an_order(spark):
+    _, orders, _ = _tables(spark)
+    lines = spark.createDataFrame([(10, "a", 1, 1), (10, "b", 1, 2), (12, "a", 1, 3),
+                                   (99, "a", 1, 4), (None, "a", 1, 5)], LINE_SCHEMA)
+    got = ingest.lines_per_tab(lines, orders)
+    assert sorted(map(tuple, got.collect())) == [(1, 2), (3, 1)]
+
+
 def test_reapplying_a_batch_adds_nothing(spark, data_dir, store_dir):
     root = f"{data_dir}/sf0.001"
     first = {r.tab_id: (r.total_sum, r.lines_accepted)
