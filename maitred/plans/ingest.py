restart_order_ingest: look up applied messages only where a store can hold them

Symptom: Each part of a resumed ingest of order lines joined all its lines with the messages applied before, and did so twice, though the next part of a batch has none of them.
Evidence: On 4.8 million lines in four parts (0.05 GB of input) the job shuffled 657 MB, wrote 0.45 GB to disk, and one task took up to 145 MB. That was measured before this change and the preceding one, which deals order lines by order and product once.
Fix: The store is first asked for messages within the part's range of numbers, which file statistics answer. Lines are joined with applied messages only if there are any. Lines per tab are counted per order before orders meet their tabs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1725 -> 1346 s, shuffle 7.00 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.53 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 228 -> 202 MB; at 6 GB of input CPU 7244 -> 4505 s, shuffle 43.52 -> 23.27 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 9.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 353 -> 303 MB; with hot keys, at 1 GB of input CPU 1687 -> 1142 s, shuffle 6.12 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.46 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 371 -> 405 MB.

@@ -64,9 +64,13 @@ def ingest_orders(spark: SparkSession, root: str, next_value: int = 1,
 
 def _not_applied(store: TableStore, batch: DataFrame, name: str) -> DataFrame:
     """The messages that neither ``name`` nor its quarantine holds."""
+    first, last = batch.agg(F.min("seq"), F.max("seq")).first()
     seen = (store.read(name).select("seq")
             .unionByName(store.read(f"{name}_quarantine").select("seq"))
-            .join(batch.select("seq").distinct(), "seq", "left_semi"))
+            .where(F.col("seq").between(first, last)))
+    if seen.isEmpty():  # as for each next part of a batch
+        return batch
+    seen = seen.join(batch.select("seq").distinct(), "seq", "left_semi")
     return batch.join(seen, "seq", "left_anti")
 
 
@@ -86,9 +90,7 @@ def _apply_lines(db, store: TableStore, batch: DataFrame, label: str) -> dict:
 
 def _result(db, store: TableStore) -> DataFrame:
     """Per tab: stored total and lines accepted into the store."""
-    lines = store.read("order_item")
-    counts = (lines.join(ingest.order_tabs(db.tab_order), "order_id")
-              .groupBy("tab_id").agg(F.count(F.lit(1)).alias("lines_accepted")))
+    counts = ingest.lines_per_tab(store.read("order_item"), db.tab_order)
     return (store.read("tab").join(counts, "tab_id", "left")
             .select("tab_id", "table_id", "lounge_id", "total_sum",
                     F.coalesce(F.col("lines_accepted"), F.lit(0)).cast("bigint")

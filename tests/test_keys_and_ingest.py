@@ -141,6 +141,22 @@ def test_restart_equals_one_run(spark, data_dir, tmp_path):
     assert len(labels) == len(set(labels)) and all(x.startswith("through ") for x in labels)
 
 
+def test_messages_applied_before_are_skipped(spark, store_dir, capsys):
+    def batch(*seqs):
+        return spark.createDataFrame([(1, "000000001", 1, k) for k in seqs], LINE_SCHEMA)
+
+    store = TableStore(spark, store_dir)
+    store.commit({"order_item": batch(1, 2, 5),
+                  "order_item_quarantine": batch(3).withColumn("rule", F.lit("fk"))})
+    for seqs, left in (((2, 3, 4, None), [0, 4]), ((4,), [4]), ((6, 7, 7), [6, 7, 7]), ((None,), [0])):
+        new = jobs._not_applied(store, batch(*seqs), "order_item")
+        assert sorted(r.seq or 0 for r in new.collect()) == left
+    assert jobs._not_applied(store, batch(1).limit(0), "order_item").isEmpty()
+    capsys.readouterr()
+    jobs._not_applied(store, batch(6, 7), "order_item").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_purge_twice_equals_once(spark, data_dir, store_dir):
     root = f"{data_dir}/sf0.001"
     first = jobs.purge_settled_tabs(spark, root, store_dir).collect()
