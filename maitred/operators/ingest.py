@@ -26,6 +26,19 @@ from maitred.session import materialize
 from maitred.sources import messages
 
 
+def number_orders(batch: DataFrame, next_value: int = 1) -> tuple[DataFrame, int]:
+    """Order messages without copies, those without ``order_id`` numbered from
+    ``next_value`` in arrival order, and the next value after them."""
+    # Copies are found and numbers joined by seq, so messages are dealt by it once.
+    msgs = messages(batch.repartition("seq"))
+    missing = msgs.where(F.col("order_id").isNull())
+    numbered = number_in_order(missing.select("seq"), "seq", next_value, "_new_id")
+    orders = (msgs.join(numbered, "seq", "left")
+              .withColumn("order_id", F.coalesce(F.col("order_id"), F.col("_new_id")))
+              .drop("_new_id"))
+    return orders, next_value + missing.count()
+
+
 def ingest_orders(batch: DataFrame, tab: DataFrame, staff: DataFrame, next_value: int = 1,
                   stored_ids: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Number and validate a batch of order messages.
@@ -35,13 +48,7 @@ def ingest_orders(batch: DataFrame, tab: DataFrame, staff: DataFrame, next_value
     pk or NULL).  ``stored_ids`` holds ids accepted by earlier batches, which
     make the same id a pk violation.
     """
-    msgs = messages(batch)
-    missing = msgs.where(F.col("order_id").isNull())
-    numbered = number_in_order(missing.select("seq"), "seq", next_value, "_new_id")
-    assigned_count = missing.count()
-    orders = (msgs.join(numbered, "seq", "left")
-              .withColumn("order_id", F.coalesce(F.col("order_id"), F.col("_new_id")))
-              .drop("_new_id"))
+    orders, next_value_after = number_orders(batch, next_value)
     tabs = tab.select("tab_id", F.lit(True).alias("_tab_ok")).dropDuplicates(["tab_id"])
     staff_ids = (staff.select(F.col("person_id").alias("employee_id"),
                               F.lit(True).alias("_staff_ok")).dropDuplicates(["employee_id"]))
@@ -69,7 +76,7 @@ def ingest_orders(batch: DataFrame, tab: DataFrame, staff: DataFrame, next_value
                                   .otherwise(F.lit("rejected")))
                .select("seq", "order_id", "date_time", "tab_id", "employee_id", "status",
                        "rule"))
-    return decided, next_value + assigned_count
+    return decided, next_value_after
 
 
 def order_tabs(tab_order: DataFrame) -> DataFrame:

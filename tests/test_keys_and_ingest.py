@@ -42,6 +42,24 @@ def test_generated_id_meeting_explicit_one_is_pk(spark):
     assert {r.seq: r.rule for r in decided.collect()} == {1: None, 2: "pk"}
 
 
+def test_orders_are_dealt_by_number_once(spark, capsys):
+    batch = spark.createDataFrame([(1, None, T, 1, None), (1, None, T, 1, None),
+                                   (2, 7, T, 1, None), (3, None, None, None, None)], ORDER_SCHEMA)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders, after = ingest.number_orders(batch, 5)
+        capsys.readouterr()
+        orders.explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    messages_side = plan.partition("SortMergeJoin [seq")[2].partition("Scan")[0]
+    assert messages_side.count("Exchange") == 1
+    assert sorted((r.seq, r.order_id) for r in orders.collect()) == [(1, 5), (2, 7), (3, 6)]
+    assert after == 7
+
+
 def _tables(spark):
     tab = spark.createDataFrame([(1, 1, None, 0), (2, 2, None, None), (3, None, 1, 10)],
                                 "tab_id long, table_id long, lounge_id long, total_sum int") \
